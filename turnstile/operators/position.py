@@ -22,14 +22,19 @@ def bucket_offsets(df: DataFrame, bucket: str) -> DataFrame:
     return counts.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint"))
 
 
-def global_position(df: DataFrame, bucket: str, order: Sequence[str], name: str = "position") -> DataFrame:
+def global_position(
+    df: DataFrame, bucket: str, order: Sequence[str], name: str = "position", broadcast_offsets: bool = True
+) -> DataFrame:
     """Add a 0-based position in (bucket, *order) order.
 
-    The bucket table has one row per distinct bucket value, so it is broadcast
-    only when the bucket column has a bounded domain (calendar days, hash
-    buckets); the numbering itself is a window partitioned by bucket.
+    The bucket table has one row per distinct bucket value; it is forced to
+    broadcast only when the caller knows the bucket domain is bounded
+    (calendar days, a fixed number of hash buckets), otherwise Spark decides
+    from its size. The numbering itself is a window partitioned by bucket.
     """
-    offsets = F.broadcast(bucket_offsets(df, bucket).select(bucket, "offset"))
+    offsets = bucket_offsets(df, bucket).select(bucket, "offset")
+    if broadcast_offsets:
+        offsets = F.broadcast(offsets)
     w = Window.partitionBy(bucket).orderBy(*order)
     return (
         df.join(offsets, bucket)

@@ -142,12 +142,11 @@ def venue_enrich(entries: DataFrame, venues: DataFrame, overrides: DataFrame) ->
     )
 
 
-def nearest_weather(games: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per game, the reading nearest its start from its latest usable response.
+def nearest_weather_rows(games: DataFrame, responses: DataFrame) -> DataFrame:
+    """One candidate reading per usable response of a known game.
 
     Responses are joined to their game first, so each response is reduced to
-    one reading inside its own row (array lambdas) before the per-game pick;
-    only fixed-size readings reach the aggregate.
+    one reading inside its own row (array lambdas) before any per-game pick.
     """
     usable = parse_weather(responses).filter("usable").select(
         F.col("game_pk").alias("game_id"),
@@ -164,6 +163,14 @@ def nearest_weather(games: DataFrame, responses: DataFrame) -> DataFrame:
         half_even_int(finite_double(F.get("precipitation", F.col("_pos")))).alias("precipitation"),
         half_even_int(finite_double(F.get("windspeed_10m", F.col("_pos")))).alias("wind_speed"),
     )
+    return reading
+
+
+def nearest_weather(games: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per game, the reading nearest its start from its latest usable response
+    (latest fetched_at, then larger response_id); all null without one."""
+    g = games.select("game_id", "start_time")
+    reading = nearest_weather_rows(g, responses)
     chosen = latest_per_key(reading, "game_id", ["fetched_at", "response_id"]).drop("fetched_at")
     return g.select("game_id").join(chosen, "game_id", "left").select(
         "game_id", "response_id", "reading_time", "temperature_f", "precipitation", "wind_speed"
@@ -328,3 +335,34 @@ def ingest_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def game_feed_extract_job(spark: SparkSession, folder: str) -> DataFrame:
+    pin_utc(spark)
+    return extract_game_feeds(landing.read_table(spark, folder, landing.GAME_FEEDS))
+
+
+def venue_extract_job(spark: SparkSession, folder: str) -> DataFrame:
+    pin_utc(spark)
+    return extract_venues(landing.read_table(spark, folder, landing.VENUE_PAGES))
+
+
+def weather_hourly_unnest_job(spark: SparkSession, folder: str) -> DataFrame:
+    from turnstile.sources.weather import unnest_hourly
+
+    pin_utc(spark)
+    return unnest_hourly(landing.read_table(spark, folder, landing.WEATHER_RESPONSES))
+
+
+def weather_units_job(spark: SparkSession, folder: str) -> DataFrame:
+    from turnstile.sources.weather import to_units, unnest_hourly
+
+    pin_utc(spark)
+    return to_units(unnest_hourly(landing.read_table(spark, folder, landing.WEATHER_RESPONSES)))
+
+
+def utc_game_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    from turnstile.sources.schedule import utc_game_times
+
+    pin_utc(spark)
+    return utc_game_times(flatten_schedule(landing.read_table(spark, folder, landing.SCHEDULE_PAGES)))

@@ -158,8 +158,11 @@ def load_star(spark: SparkSession, folder: str, out: str | None = None) -> tuple
     Returns the written star and its folder.
     """
     pin_utc(spark)
-    out = out or new_run_dir(spark, "star")
-    lnd = landing.Landing.read(spark, folder)
+    return load_landing(landing.Landing.read(spark, folder), out or new_run_dir(spark, "star"))
+
+
+def load_landing(lnd: landing.Landing, out: str) -> tuple[Star, str]:
+    """Load a set of landings into ``out``; see ``load_star``."""
     ing = Ingest(lnd).stage(f"{out}/current_games")
     venues = write_parquet(ing.venues, f"{out}/venue_lookup")
     games = ing.loaded

@@ -1,0 +1,90 @@
+"""Keyed latest-wins upserts driven by Structured Streaming micro-batches.
+
+Each micro-batch is merged into the previous state with the same max-by rule
+the batch jobs use; the rule is associative, so any arrival order or batch
+split gives the same final state. State versions are written per epoch to
+their own folder and recorded in a commit log, so a replayed epoch after a
+restart rewrites the same version from the same inputs and changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from turnstile.operators.latest import latest_per_key
+
+
+class VersionedState:
+    """State table versions under ``root/v=<epoch>`` plus a commit log under ``root/_log``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return None
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.filter(F.col("epoch") < before)
+        row = log.agg(F.max("epoch")).first()
+        return None if row is None else row[0]
+
+    def read(self, epoch: int | None) -> DataFrame:
+        if epoch is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(f"{self.root}/v={epoch}")
+
+    def commit(self, epoch: int, state: DataFrame) -> None:
+        state.write.mode("overwrite").parquet(f"{self.root}/v={epoch}")
+        self.spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("overwrite").parquet(
+            f"{self.root}/_log/e={epoch}"
+        )
+
+    def current(self) -> DataFrame:
+        return self.read(self.latest_epoch())
+
+
+def run_keyed_upsert(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    key: str,
+    order: Sequence[str],
+    state_schema: str,
+    quarantine_of: Callable[[DataFrame], DataFrame] | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream ``source`` (a Parquet landing) into a keyed state table and return the final state."""
+    state = VersionedState(spark, f"{root}/state", state_schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        prev = state.read(state.latest_epoch(before=epoch))
+        fresh = rows_of(batch)
+        merged = latest_per_key(prev.unionByName(fresh.select(*prev.columns)), key, order)
+        if quarantine_of is not None:
+            quarantine_of(batch).write.mode("overwrite").parquet(f"{root}/quarantine/e={epoch}")
+        state.commit(epoch, merged)
+
+    query = (
+        stream.writeStream.foreachBatch(upsert)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return state.current()
