@@ -48,3 +48,12 @@ class Landing:
         for n in LANDING_TABLES:
             out[n] = self.tables[n].filter(condition(self.tables[n]["fetched_at"]))
         return Landing(out)
+
+
+def stream_path(folder: str, name: str) -> str:
+    """Path pattern for a file stream over one landing dataset.
+
+    A file stream watches a directory; the pattern selects this dataset's
+    files (one file or a folder of parts) inside the landing folder.
+    """
+    return f"{folder.rstrip('/')}/{name}.parquet*"

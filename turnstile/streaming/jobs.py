@@ -41,7 +41,7 @@ def streaming_schedule_upsert(spark: SparkSession, folder: str) -> DataFrame:
     pin_utc(spark)
     state = run_keyed_upsert(
         spark,
-        f"{folder}/{landing.SCHEDULE_PAGES}.parquet",
+        landing.stream_path(folder, landing.SCHEDULE_PAGES),
         new_run_dir(spark, "stream-schedule"),
         lambda b: current_entries(flatten_schedule(b)),
         "game_id",
@@ -59,7 +59,7 @@ def streaming_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     pin_utc(spark)
     return run_keyed_upsert(
         spark,
-        f"{folder}/{landing.GAME_FEEDS}.parquet",
+        landing.stream_path(folder, landing.GAME_FEEDS),
         new_run_dir(spark, "stream-feeds"),
         lambda b: extract_game_feeds(b).select(*[c.split()[0] for c in FEED_SCHEMA.split(", ")]),
         "game_pk",
@@ -84,7 +84,7 @@ def streaming_weather_landing(spark: SparkSession, folder: str) -> DataFrame:
     ).select("game_id", "start_time")
     state = run_keyed_upsert(
         spark,
-        f"{folder}/{landing.WEATHER_RESPONSES}.parquet",
+        landing.stream_path(folder, landing.WEATHER_RESPONSES),
         new_run_dir(spark, "stream-weather"),
         lambda b: nearest_weather_rows(games, b),
         "game_id",
