@@ -19,6 +19,7 @@ LABEL = "attendance"
 N_TREES, SEED = 200, 0
 # Spark trees cap depth at 30; with one row per leaf allowed this rarely binds.
 MAX_DEPTH = 30
+MEMORY_MB = 1024
 
 
 def _as_text(c: str) -> F.Column:
@@ -89,6 +90,10 @@ def build_pipeline(train: DataFrame, max_depth: int = MAX_DEPTH, n_trees: int =
         maxDepth=max_depth,
         featureSubsetStrategy="all",
         seed=SEED,
+        # Deep trees: more node statistics per pass over the data and cached
+        # node ids mean fewer, cheaper passes per tree level.
+        maxMemoryInMB=MEMORY_MB,
+        cacheNodeIds=True,
     )
     label = SQLTransformer(statement=f"SELECT *, CAST(`{LABEL}` AS DOUBLE) AS label FROM __THIS__")
     return Pipeline(stages=pre.getStages() + [label, forest])
