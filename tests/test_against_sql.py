@@ -41,9 +41,32 @@ JOBS = {
     "forecast_kpis": rj.forecast_kpis,
     "daily_forecast": rj.daily_forecast,
     "published_forecast_accuracy": rj.published_forecast_accuracy,
+    "team_list": rj.team_list,
+    "correlation_matrix": rj.correlation_matrix,
+    "strongest_driver": rj.strongest_driver,
+    "team_correlations": rj.team_correlations,
+    "ols_trendlines": rj.ols_trendlines,
+    "top_teams_semi_join": rj.top_teams_semi_join,
+    "day_team_heatmap": rj.day_team_heatmap,
+    "team_variability": rj.team_variability,
+    "win_pct_buckets": rj.win_pct_buckets,
+    "priority_games": rj.priority_games,
+    "priority_cards": rj.priority_cards,
+    "calendar_columns": views.calendar_columns_job,
+    "utc_game_time": ingest.utc_game_time_job,
+    "weather_hourly_unnest": ingest.weather_hourly_unnest_job,
+    "weather_units": ingest.weather_units_job,
+    "export_feature_splits": lambda s, f: split_of_features(s, f),
+    "ingest_audit": ingest.ingest_audit_job,
 }
 
 
+def split_of_features(spark, folder):
+    from turnstile.plans.split import chronological_split
+
+    return chronological_split(views.Loaded.from_landing(spark, folder).features()).select("game_id", "game_date", "split")
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)

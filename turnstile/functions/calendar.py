@@ -10,8 +10,8 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def day_name(d: Column) -> Column:
-    """Full English day name (``weekday`` is 0 for Monday)."""
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.weekday(d) + 1)
+    """Full English day name; Spark formats dates with the US locale. Null stays null."""
+    return F.date_format(d, "EEEE")
 
 
 def weekend_flag(d: Column) -> Column:

@@ -310,6 +310,141 @@ PUBLISHED_FORECAST_ACCURACY = with_stages(
        FROM fview WHERE attendance IS NOT NULL GROUP BY model_name"""
 )
 
+TEAM_LIST = with_stages(
+    """SELECT CAST(row_number() OVER (ORDER BY home_team) AS INTEGER) AS position, home_team
+       FROM (SELECT DISTINCT home_team FROM history WHERE home_team IS NOT NULL)"""
+)
+_CORR_COLUMNS = ["attendance", "temperature_f", "precipitation_mm", "wind_kmh", "home_win_pct_10", "away_win_pct_10"]
+
+
+def _pair_r(x: str, y: str) -> str:
+    """Pearson r on complete pairs; null below two pairs or for a constant side."""
+    mx = f"CASE WHEN {y} IS NOT NULL THEN CAST({x} AS DOUBLE) END"
+    my = f"CASE WHEN {x} IS NOT NULL THEN CAST({y} AS DOUBLE) END"
+    return f"covar_samp({mx}, {my}) / nullif(stddev_samp({mx}) * stddev_samp({my}), 0)"
+
+
+CORRELATION_MATRIX = with_stages(
+    " UNION ALL ".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, {_pair_r(x, y)} AS r FROM history" for x in _CORR_COLUMNS for y in _CORR_COLUMNS
+    )
+)
+STRONGEST_DRIVER = with_stages(
+    "SELECT x AS driver, r FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS x, {i} AS k, {_pair_r(x, 'attendance')} AS r FROM history"
+        for i, x in enumerate(_CORR_COLUMNS[1:])
+    )
+    + ") WHERE r IS NOT NULL ORDER BY abs(r) DESC, k LIMIT 1"
+)
+TEAM_CORRELATIONS = with_stages(
+    " UNION ALL ".join(
+        f"SELECT home_team, '{x}' AS x, {_pair_r('attendance', x)} AS r FROM history WHERE home_team IS NOT NULL GROUP BY home_team"
+        for x in _CORR_COLUMNS[1:]
+    )
+)
+OLS_TRENDLINES = with_stages(
+    " UNION ALL ".join(
+        f"""SELECT '{x}' AS x, CASE WHEN weekend_flag THEN 'Weekend' ELSE 'Weekday' END AS game_type,
+              count({x}) AS n,
+              covar_samp(CASE WHEN attendance IS NOT NULL THEN CAST({x} AS DOUBLE) END, CAST(attendance AS DOUBLE))
+                / nullif(var_samp(CASE WHEN attendance IS NOT NULL THEN CAST({x} AS DOUBLE) END), 0) AS slope,
+              avg(CASE WHEN {x} IS NOT NULL THEN CAST(attendance AS DOUBLE) END)
+                - covar_samp(CASE WHEN attendance IS NOT NULL THEN CAST({x} AS DOUBLE) END, CAST(attendance AS DOUBLE))
+                  / nullif(var_samp(CASE WHEN attendance IS NOT NULL THEN CAST({x} AS DOUBLE) END), 0)
+                  * avg(CASE WHEN attendance IS NOT NULL THEN CAST({x} AS DOUBLE) END) AS intercept,
+              power({_pair_r(x, 'attendance')}, 2) AS r2
+            FROM history WHERE weekend_flag IS NOT NULL GROUP BY weekend_flag"""
+        for x in ["temperature_f", "home_win_pct_10"]
+    )
+)
+TOP_HISTORY = """(SELECT * FROM history WHERE home_team IN (
+    SELECT home_team FROM history WHERE home_team IS NOT NULL GROUP BY home_team
+    ORDER BY avg(attendance) DESC, home_team LIMIT 12))"""
+TOP_TEAMS_SEMI_JOIN = with_stages(f"SELECT game_id, game_date, home_team, day_of_week, attendance FROM {TOP_HISTORY}")
+DAY_TEAM_HEATMAP = with_stages(
+    f"""SELECT day_of_week, CAST(isodow(min(game_date)) AS INTEGER) AS day_order, home_team, avg(attendance) AS avg_attendance
+        FROM {TOP_HISTORY} WHERE day_of_week IS NOT NULL GROUP BY day_of_week, home_team"""
+)
+TEAM_VARIABILITY = with_stages(
+    f"SELECT home_team, avg(attendance) AS avg_attendance, stddev_samp(attendance) AS std_attendance FROM {TOP_HISTORY} GROUP BY home_team"
+)
+WIN_PCT_BUCKETS = with_stages(
+    """SELECT home_team, bucket, avg(attendance) AS avg_attendance, count(*) AS games FROM (
+         SELECT home_team, attendance, CASE
+           WHEN home_win_pct_10 > 0 AND home_win_pct_10 <= 0.3 THEN 'Low'
+           WHEN home_win_pct_10 > 0.3 AND home_win_pct_10 <= 0.5 THEN 'Below Avg'
+           WHEN home_win_pct_10 > 0.5 AND home_win_pct_10 <= 0.7 THEN 'Above Avg'
+           WHEN home_win_pct_10 > 0.7 AND home_win_pct_10 <= 1.0 THEN 'High' END AS bucket
+         FROM history WHERE home_team IS NOT NULL) WHERE bucket IS NOT NULL GROUP BY ALL"""
+)
+_RANKED = """SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {cols}
+   FROM flags WHERE {cand} OR NOT (SELECT bool_or({cand}) FROM flags) ORDER BY rank LIMIT {k}"""
+PRIORITY_GAMES = with_stages(
+    _RANKED.format(
+        order="forecast_flag, pred_attendance DESC, game_id, model_name",
+        cols="game_id, model_name, game_date, home_team, away_team, venue_name, pred_attendance, lo95, hi95, forecast_flag",
+        cand="(forecast_flag <> 'Monitor' OR pred_attendance >= q85)",
+        k=12,
+    )
+)
+PRIORITY_CARDS = with_stages(
+    _RANKED.format(
+        order="pred_attendance DESC, game_id, model_name",
+        cols="game_id, model_name, game_date, home_team, away_team, pred_attendance, lo95, hi95, forecast_flag",
+        cand="(forecast_flag <> 'Monitor')",
+        k=5,
+    )
+)
+CALENDAR_COLUMNS = with_stages(
+    """SELECT game_date, CAST(year(game_date) AS INTEGER) AS season, CAST(month(game_date) AS INTEGER) AS month,
+         dayname(game_date) AS day_of_week, isodow(game_date) >= 6 AS weekend_flag,
+         CASE WHEN isodow(game_date) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS game_type
+       FROM (SELECT DISTINCT game_date FROM entries)"""
+)
+UTC_GAME_TIME = with_stages(
+    """SELECT game_date_text, start_utc, CAST(start_utc AS DATE) AS game_date, dayname(start_utc) AS day_of_week,
+         isodow(start_utc) >= 6 AS weekend_flag
+       FROM (SELECT DISTINCT game_date_text, start_utc FROM flat WHERE game_date_text IS NOT NULL)"""
+)
+WEATHER_HOURLY_UNNEST = with_stages(
+    """SELECT response_id, CAST(pos AS INTEGER) AS pos, game_pk, venue_id, fetched_at,
+         TRY_CAST(h.time[pos + 1] AS TIMESTAMP) AS reading_time,
+         TRY_CAST(h.temperature_2m[pos + 1] AS DOUBLE) AS temperature_c,
+         TRY_CAST(h.precipitation[pos + 1] AS DOUBLE) AS precipitation_mm,
+         TRY_CAST(h.windspeed_10m[pos + 1] AS DOUBLE) AS wind_kmh
+       FROM (SELECT *, unnest(range(len(h.time))) AS pos FROM (
+         SELECT response_id, game_pk, venue_id, fetched_at, j.hourly AS h
+         FROM (SELECT *, json_transform(body, '{"error":"VARCHAR","hourly":{"time":["VARCHAR"],
+                 "temperature_2m":["VARCHAR"],"precipitation":["VARCHAR"],"windspeed_10m":["VARCHAR"]}}') AS j
+               FROM (SELECT DISTINCT * FROM weather_responses) WHERE body IS NOT NULL AND json_valid(body))
+         WHERE coalesce(lower(j.error), '') <> 'true' AND len(j.hourly.time) > 0))"""
+)
+WEATHER_UNITS = (
+    "SELECT response_id, pos, CAST(round_even(temperature_c * 9.0 / 5.0 + 32.0, 0) AS INTEGER) AS temperature_f, "
+    "CAST(round_even(precipitation_mm, 0) AS INTEGER) AS precipitation, CAST(round_even(wind_kmh, 0) AS INTEGER) AS wind_speed "
+    f"FROM ({WEATHER_HOURLY_UNNEST})"
+)
+EXPORT_FEATURE_SPLITS = with_stages(
+    """SELECT game_id, game_date, CASE WHEN rn <= floor(n * 0.70) THEN 'train'
+                                      WHEN rn <= floor(n * 0.85) THEN 'valid' ELSE 'test' END AS split
+       FROM (SELECT game_id, game_date, row_number() OVER (ORDER BY game_date, game_id) AS rn,
+               count(*) OVER () AS n FROM features WHERE attendance IS NOT NULL)"""
+)
+INGEST_AUDIT = with_stages(
+    """SELECT
+         (SELECT count(*) FROM entries) AS games_found,
+         (SELECT count(*) FROM loaded) AS games_loaded,
+         (SELECT count(*) FROM feed_join WHERE attendance IS NULL OR attendance <= 0) AS skipped_attendance,
+         (SELECT count(*) FROM loaded l JOIN venues v USING (venue_name) WHERE v.latitude IS NULL OR v.longitude IS NULL) AS missing_coordinates,
+         (SELECT count(*) FROM loaded l JOIN venues v USING (venue_name)
+            WHERE v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+              AND l.temperature_f IS NULL AND l.precipitation IS NULL AND l.wind_speed IS NULL) AS missing_weather,
+         (SELECT count(*) FROM schedule_pages WHERE body IS NULL OR NOT json_valid(body)) AS bad_schedule_pages,
+         (SELECT count(*) FROM game_feeds WHERE body IS NULL OR NOT json_valid(body)) AS bad_feeds,
+         (SELECT count(DISTINCT response_id) FROM weather_responses WHERE body IS NULL OR NOT json_valid(body)) AS bad_weather_rows"""
+)
+
 ORACLES: dict[str, str] = {
     "schedule_flatten": SCHEDULE_FLATTEN,
     "game_feed_extract": GAME_FEED_EXTRACT,
@@ -345,4 +480,21 @@ ORACLES: dict[str, str] = {
     "forecast_kpis": FORECAST_KPIS,
     "daily_forecast": DAILY_FORECAST,
     "published_forecast_accuracy": PUBLISHED_FORECAST_ACCURACY,
+    "team_list": TEAM_LIST,
+    "correlation_matrix": CORRELATION_MATRIX,
+    "strongest_driver": STRONGEST_DRIVER,
+    "team_correlations": TEAM_CORRELATIONS,
+    "ols_trendlines": OLS_TRENDLINES,
+    "top_teams_semi_join": TOP_TEAMS_SEMI_JOIN,
+    "day_team_heatmap": DAY_TEAM_HEATMAP,
+    "team_variability": TEAM_VARIABILITY,
+    "win_pct_buckets": WIN_PCT_BUCKETS,
+    "priority_games": PRIORITY_GAMES,
+    "priority_cards": PRIORITY_CARDS,
+    "calendar_columns": CALENDAR_COLUMNS,
+    "utc_game_time": UTC_GAME_TIME,
+    "weather_hourly_unnest": WEATHER_HOURLY_UNNEST,
+    "weather_units": WEATHER_UNITS,
+    "export_feature_splits": EXPORT_FEATURE_SPLITS,
+    "ingest_audit": INGEST_AUDIT,
 }
