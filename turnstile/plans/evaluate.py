@@ -64,10 +64,11 @@ def model_comparison(scored_by_model: dict[str, DataFrame]) -> DataFrame:
         t = with_intervals(test, q95).agg(
             *accuracy_aggs("attendance", "pred_attendance", "test_"), coverage().alias("test_coverage")
         )
+        test_row = t.select(F.struct(*t.columns)).scalar()
         rows.append(
             v.select(
                 F.lit(name).alias("model_name"), "*", q95.alias("q95"),
-                *[t.select(c).scalar().alias(c) for c in t.columns],
+                *[test_row[c].alias(c) for c in t.columns],
             )
         )
     return reduce(DataFrame.unionByName, rows).orderBy("test_rmse", "model_name")

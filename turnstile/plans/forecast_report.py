@@ -46,8 +46,8 @@ def demand_thresholds(view: DataFrame, approximate: bool = False, accuracy: int
 
 def demand_flags(view: DataFrame, approximate: bool = False) -> DataFrame:
     """Low at or below q15 (wins ties), High at or above q85, else Normal."""
-    th = demand_thresholds(view, approximate)
-    q15, q85 = th.select("q15").scalar(), th.select("q85").scalar()
+    th = demand_thresholds(view, approximate).select(F.struct("q15", "q85")).scalar()
+    q15, q85 = th["q15"], th["q85"]
     p = F.col("pred_attendance")
     flag = F.when(p <= q15, F.lit(LOW)).when(p >= q85, F.lit(HIGH)).otherwise(F.lit(NORMAL))
     return view.select("*", q15.alias("q15"), q85.alias("q85"), flag.alias("demand_flag"))

@@ -285,9 +285,8 @@ class Ingest:
             F.count_if((src == landing.GAME_FEEDS) & bad).alias("bad_feeds"),
             F.count_if((src == landing.WEATHER_RESPONSES) & bad).alias("bad_weather_rows"),
         )
-        return per_game.select(
-            "*", *[per_row.select(c).scalar().alias(c) for c in per_row.columns]
-        )
+        bad = per_row.select(F.struct(*per_row.columns)).scalar()
+        return per_game.select("*", *[bad[c].alias(c) for c in per_row.columns])
 
 
 def _ingest(spark: SparkSession, folder: str) -> Ingest:

@@ -99,19 +99,19 @@ def risk_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.demand_flags(forecasts_in_view(spark, folder)).select(
+    return fr.demand_flags(forecasts_in_view(spark, folder, stage=True)).select(
         "game_id", "model_name", "pred_attendance", "q15", "q85", "demand_flag"
     )
 
 
 def approx_demand_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.demand_flags(forecasts_in_view(spark, folder), approximate=True).select(
+    return fr.demand_flags(forecasts_in_view(spark, folder, stage=True), approximate=True).select(
         "game_id", "model_name", "pred_attendance", "q15", "q85", "demand_flag"
     )
 
 
 def forecast_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.forecast_flags(forecasts_in_view(spark, folder)).select(*fr.FLAG_COLUMNS)
+    return fr.forecast_flags(forecasts_in_view(spark, folder, stage=True)).select(*fr.FLAG_COLUMNS)
 
 
 def forecast_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,15 +123,15 @@ def daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.flag_counts(fr.forecast_flags(forecasts_in_view(spark, folder)))
+    return fr.flag_counts(fr.forecast_flags(forecasts_in_view(spark, folder, stage=True)))
 
 
 def priority_games(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.priority_games(fr.forecast_flags(forecasts_in_view(spark, folder)))
+    return fr.priority_games(fr.forecast_flags(forecasts_in_view(spark, folder, stage=True)))
 
 
 def priority_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return fr.priority_cards(fr.forecast_flags(forecasts_in_view(spark, folder)))
+    return fr.priority_cards(fr.forecast_flags(forecasts_in_view(spark, folder, stage=True)))
 
 
 def published_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +165,7 @@ def scenario_vs_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def executive_forecast_page(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast page as one long table: section, rank and a JSON payload per row."""
-    flagged = fr.forecast_flags(forecasts_in_view(spark, folder)).persist()
+    flagged = fr.forecast_flags(forecasts_in_view(spark, folder, stage=True))
     sections = {
         "kpis": fr.forecast_kpis(flagged),
         "daily": fr.daily_forecast(flagged),
@@ -178,7 +178,7 @@ def executive_forecast_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def attendance_drivers_page(spark: SparkSession, folder: str) -> DataFrame:
     """The drivers page as one long table: section and a JSON payload per row."""
-    hist = history(spark, folder).persist()
+    hist = history(spark, folder, stage=True)
     top_hist = drv.top_teams_semi_join(hist)
     corr = drv.correlation_matrix(hist)
     sections = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.plans import features as feat
 from turnstile.plans.ingest import Ingest
-from turnstile.session import pin_utc
+from turnstile.session import new_run_dir, pin_utc
 from turnstile.sources import landing
 
 HISTORY_COLUMNS = [
@@ -33,9 +33,19 @@ class Loaded:
     venues: DataFrame
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, folder: str) -> "Loaded":
+    def from_landing(cls, spark: SparkSession, folder: str, stage: bool = False) -> "Loaded":
+        """Loaded games of a landing folder.
+
+        Lazily planned by default: a single-pass report then lets Catalyst
+        drop what it does not use (a report without weather columns never
+        parses the weather landing). With ``stage`` the current games are
+        written once to a fresh run folder first; jobs whose global thresholds
+        read the view several times use that, so the bodies are parsed once.
+        """
         pin_utc(spark)
         ing = Ingest(landing.Landing.read(spark, folder))
+        if stage:
+            ing = ing.stage(f"{new_run_dir(spark, 'views')}/current_games")
         return cls(ing.loaded, ing.venues.withColumn("indoor_flag", F.lit(None).cast("boolean")))
 
     def features(self, start=feat.DEFAULT_START, end=feat.DEFAULT_END) -> DataFrame:
@@ -72,15 +82,15 @@ def forecast_view(forecasts: DataFrame, games: DataFrame, venues: DataFrame, fea
     ).join(ctx, "game_id").select(*FORECAST_COLUMNS)
 
 
-def history(spark: SparkSession, folder: str) -> DataFrame:
-    """history_view over a landing folder, planned lazily from the landings."""
-    ld = Loaded.from_landing(spark, folder)
+def history(spark: SparkSession, folder: str, stage: bool = False) -> DataFrame:
+    """history_view over a landing folder (see ``Loaded.from_landing`` for ``stage``)."""
+    ld = Loaded.from_landing(spark, folder, stage)
     return history_view(ld.games, ld.venues, ld.features())
 
 
-def forecasts_in_view(spark: SparkSession, folder: str) -> DataFrame:
+def forecasts_in_view(spark: SparkSession, folder: str, stage: bool = False) -> DataFrame:
     """forecast_view of the published table in a landing folder."""
-    ld = Loaded.from_landing(spark, folder)
+    ld = Loaded.from_landing(spark, folder, stage)
     published = landing.read_table(spark, folder, landing.PUBLISHED_FORECASTS)
     return forecast_view(published, ld.games, ld.venues, ld.features())
 
