@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, evaluated by DuckDB over the same landing tables."""
+"""Each job against its expected-result SQL, evaluated by DuckDB over the same landing tables."""
 
 import pytest
 
@@ -73,7 +73,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_expected_sql(spark, sf001, con, name):
     df = JOBS[name](spark, sf001)
     cur = con.execute(ORACLES[name])
     expected = cur.fetchall()

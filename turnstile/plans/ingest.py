@@ -1,8 +1,7 @@
 """Ingest: landed responses -> current games, feeds, venues and weather.
 
-Every step is set-based. The reference loop handled one game at a time with a
-remote call per step; here each landing table is parsed once and the steps are
-joins and keyed aggregates over all games of the batch.
+Every step is set-based: each landing table is parsed once and the steps are
+joins and keyed aggregates over all games of the batch, never a loop per game.
 """
 
 from __future__ import annotations

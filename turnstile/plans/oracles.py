@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Expected-result SQL (DuckDB dialect) for queries whose result SQL can state exactly.
 
 The landing tables are registered as views under their own names. The SQL is
 written independently of the Spark plans (DuckDB's own JSON reader, timestamp
