@@ -26,7 +26,7 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         scratch = tempfile.mkdtemp(prefix="turnstile-tests-")
-        session.conf.set("turnstile.warehouse.dir", scratch)
+        session.conf.set("spark.turnstile.warehouse.dir", scratch)
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session

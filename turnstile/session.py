@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-WAREHOUSE_CONF = "turnstile.warehouse.dir"
+WAREHOUSE_CONF = "spark.turnstile.warehouse.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -14,23 +16,44 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def storage_root(spark: SparkSession) -> str:
-    """Shared folder for written tables.
+def scratch_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables: the cluster's ``spark.checkpoint.dir``.
 
-    Order of preference: an explicit ``turnstile.warehouse.dir`` setting, the
-    cluster's ``spark.checkpoint.dir`` (shared storage by definition), then the
-    session's SQL warehouse directory.
+    Only a single-machine session may go without that setting; it then gets one
+    temporary folder, which stays the session's checkpoint folder.
     """
-    for key in (WAREHOUSE_CONF, "spark.checkpoint.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def storage_root(spark: SparkSession) -> str:
+    """Shared folder for lasting tables: ``spark.turnstile.warehouse.dir``, else the scratch folder."""
+    return (spark.conf.get(WAREHOUSE_CONF, None) or scratch_root(spark)).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run, so no write ever replaces a path being read."""
     return f"{storage_root(spark)}/turnstile/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def settle(df: DataFrame, label: str = "step") -> DataFrame:
+    """Run ``df`` once, keep its rows as a table in the scratch folder and read them from there.
+
+    Later steps then neither repeat the work nor depend on shuffle files of
+    executors that may be lost, and those shuffle files are freed at once.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/turnstile/{label}-{uuid.uuid4().hex[:12]}"
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
