@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import lines
+from turnstile.llm import lines, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +16,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines of three-line runs that stand earlier in the corpus."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return lines.dedup_lines(docs)
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint over three-word shingles and its near-duplicate group (two bits)."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    groups = simhash.simhash_components(docs, words_per_shingle=3, radius=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
