@@ -2,16 +2,56 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import lines, simhash
+from turnstile.llm import bytebpe, language, lines, packing, simhash
+from turnstile.session import settle
+
+SEQUENCE = 2048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary_file(name: str) -> str:
+    """A vocabulary's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces of at most 2048 tokens, each with its sequence and its place there."""
+    docs = table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, "doc_id", "text", vocabulary_file("byte_bpe_50k.json"), SEQUENCE)
+    pieces = settle(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(pieces, ["doc_id", "piece"], "length", SEQUENCE)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the labelled documents; the rest is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out)
+    model = language.fit(docs.where("not held_out"), "text", "lang")
+    found = docs.select("doc_id", "held_out", language.predict(docs, "text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of the bytes they decode to."""
+    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
+    docs = table(spark, folder, "documents")
+    ids = docs.select("doc_id", bytebpe.encode(spark, F.col("text"), ranks).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bytebpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines of three-line runs that stand earlier in the corpus."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
