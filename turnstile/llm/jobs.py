@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import bytebpe, language, lines, packing, simhash
+from turnstile.llm import bytebpe, language, lines, packing, passages, pivots, simhash, substrings, vptree
 from turnstile.session import settle
 
 SEQUENCE = 2048
@@ -63,3 +63,37 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     groups = simhash.simhash_components(docs, words_per_shingle=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that start earlier in the corpus, as counts and a digest."""
+    found = substrings.remove_repeated(table(spark, folder, "documents"), least=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["b"] - r["a"])
+    return found.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    found = vptree.nearest(vectors, "vec_id", "embedding", F.col("id") % 20 == 0, k=20, factor=3.0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest integer scores for every fiftieth vector, components scaled by 256 and rounded down."""
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256).cast("double"))
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = table(spark, folder, "embeddings").where(~odd).select("vec_id", scaled.alias("scaled"))
+    found = pivots.exact_top_scores(vectors, "vec_id", "scaled", F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too, up to small changes."""
+    return passages.near_duplicate_passages(table(spark, folder, "documents"), least_words=50, similarity=0.8)
