@@ -42,6 +42,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{storage_root(spark)}/turnstile/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_scratch_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run's intermediate files."""
+    return f"{scratch_root(spark)}/turnstile/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def settle(df: DataFrame, label: str = "step") -> DataFrame:
     """Run ``df`` once, keep its rows as a table in the scratch folder and read them from there.
 
@@ -49,7 +54,7 @@ def settle(df: DataFrame, label: str = "step") -> DataFrame:
     executors that may be lost, and those shuffle files are freed at once.
     """
     spark = df.sparkSession
-    path = f"{scratch_root(spark)}/turnstile/{label}-{uuid.uuid4().hex[:12]}"
+    path = new_scratch_dir(spark, label)
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:
