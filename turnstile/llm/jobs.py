@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import bytebpe, language, lines, packing, passages, pivots, simhash, substrings, vptree
-from turnstile.session import settle
+from turnstile.llm import archive, bytebpe, language, lines, packing, passages, pivots, simhash, substrings, vptree
+from turnstile.session import new_scratch_dir, settle
 
 SEQUENCE = 2048
 
@@ -97,3 +97,15 @@ def top_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that an earlier document has too, up to small changes."""
     return passages.near_duplicate_passages(table(spark, folder, "documents"), least_words=50, similarity=0.8)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from archives that hold all pages: size, digest, and which page it repeats."""
+    archives = archive.write_archives(table(spark, folder, "pages"), new_scratch_dir(spark, "warc"), "page_id", "url", "html")
+    return archive.read_archives(archives).select(
+        F.expr("try_cast(id as bigint)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
