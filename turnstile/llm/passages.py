@@ -173,7 +173,7 @@ def near_duplicate_passages(
                 rows = before + text
                 yield pd.DataFrame({"seed": seed, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "at": at})
 
-    places = settle(repeated(docs.mapInPandas(sign, "seed long, doc long, body long, at int"), "signatures"), "shared-signatures")
+    places = settle(repeated(docs.mapInPandas(sign, "seed long, doc long, body int, at int"), "signatures"), "shared-signatures")
     firsts = settle(places.groupBy("seed").agg(F.min(F.struct("doc", "body", "at")).alias("first")), "first-signatures")
     met = places.join(firsts, "seed").where("doc != first.doc").groupBy(
         "doc", "body", F.col("first.doc").alias("source"), F.col("first.body").alias("source_body")

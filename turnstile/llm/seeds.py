@@ -38,7 +38,7 @@ def documents(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, body, text): the id with null as the smallest number, a hash of the text, and the text (null: empty)."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     doc = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63)).cast("long"))
-    return df.select(doc.alias("doc"), F.xxhash64(text).alias("body"), text.alias("text"))
+    return df.select(doc.alias("doc"), F.hash(text).alias("body"), text.alias("text"))
 
 
 def doc_id(doc: Column | str = "doc") -> Column:

@@ -21,11 +21,12 @@ SORTED_BYTES = 1 << 20
 
 
 def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
-    """Seeds of every ``least``-byte string of the texts: (text, seed, at, low, high).
+    """Seeds of every ``least``-byte string of the texts: (text, seed, around, low, size).
 
     Each such string holds many grams; the one with the smallest hash, leftmost
-    of equals, is its seed. Strings that start from ``low`` to ``high`` share the
-    seed at ``at``. Equal strings have equal seeds at the same place.
+    of equals, is its seed. Equal strings have equal seeds at the same place.
+    The strings that share a seed cover ``size`` bytes from ``low`` on, whose
+    hash, with that of what lies left of the seed, is ``around``.
     """
     gram = max(1, least // 3)
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -52,7 +53,8 @@ def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.diff(chosen[valid], prepend=-1) | np.diff(text[valid], prepend=-1))
     low, high = valid[new], valid[np.append(new[1:], len(valid)) - 1]
     at, text = chosen[low], text[low]
-    return text, hashes[at].view(np.int64), at - edges[text], low - edges[text], high - edges[text]
+    around = (sums[high + least] - sums[low]) * inverse[low] + (at - low).astype(np.uint64) * np.uint64(BASE)
+    return text, hashes[at].view(np.int64), around.view(np.int64), low - edges[text], high - low + least
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -117,9 +119,9 @@ def _runs(places: np.ndarray) -> list[tuple[int, int]]:
 
 
 def earlier_elsewhere(rows: pd.DataFrame, least: int) -> list[list[tuple[int, int]]]:
-    """For each surrounding (around, doc, low): runs of starts whose string is also at an earlier (doc, start)."""
-    lengths = rows["around"].map(len).to_numpy()
-    data = np.frombuffer(b"\0".join(rows["around"]) + b"\0", np.uint8)
+    """For each surrounding (bytes, doc, low): runs of starts whose string is also at an earlier (doc, start)."""
+    lengths = rows["bytes"].map(len).to_numpy()
+    data = np.frombuffer(b"\0".join(rows["bytes"]) + b"\0", np.uint8)
     first = np.cumsum(lengths + 1) - lengths - 1
     starts = lengths - least + 1
     row = np.repeat(np.arange(len(rows)), starts)
@@ -136,42 +138,43 @@ def earlier_elsewhere(rows: pd.DataFrame, least: int) -> list[list[tuple[int, in
     return [_runs(np.flatnonzero(later[a:b])) for a, b in zip(edges, edges[1:])]
 
 
-def _compare(around: DataFrame, least: int) -> DataFrame:
-    """(key, runs) for the surroundings whose seed has others: what their first place holds that is older still."""
-    sizes = settle(around.groupBy("seed").count().where("count > 1"), "seed-sizes")
-    shared = settle(around.join(sizes, "seed"), "shared-seeds")
-    groups = shared.where(F.col("count") <= TOGETHER).groupBy("seed").agg(F.collect_list(F.struct("key", "around", "doc", "low")).alias("rows"))
+def _compare(shared: DataFrame, least: int) -> DataFrame:
+    """What the first place of each surrounding holds that is older still: (seed, around, runs of starts).
+
+    ``shared`` has the surroundings (seed, around, doc, low, bytes) of seeds that
+    have several, and their number ``others``.
+    """
+    groups = shared.where(F.col("others") <= TOGETHER).groupBy("seed").agg(F.collect_list(F.struct("around", "doc", "low", "bytes")).alias("rows"))
 
     def sort_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for rows in batch["rows"]:
-                held += [(r["key"], bytes(r["around"]), r["doc"], r["low"]) for r in rows]
-                size += sum(len(r["around"]) for r in rows)
+            for seed, rows in zip(batch["seed"], batch["rows"]):
+                held += [(seed, r["around"], bytes(r["bytes"]), r["doc"], r["low"]) for r in rows]
+                size += sum(len(r["bytes"]) for r in rows)
                 if size > SORTED_BYTES:
-                    yield found(held)
+                    yield older(held)
                     held, size = [], 0
         if held:
-            yield found(held)
+            yield older(held)
 
-    def found(held: list[tuple]) -> pd.DataFrame:
-        rows = pd.DataFrame(held, columns=["key", "around", "doc", "low"])
-        runs = earlier_elsewhere(rows, least)
-        out = pd.DataFrame({"key": rows["key"], "runs": [[{"a": a, "b": b} for a, b in r] for r in runs]})
-        return out[out["runs"].map(len) > 0]
+    def older(held: list[tuple]) -> pd.DataFrame:
+        rows = pd.DataFrame(held, columns=["seed", "around", "bytes", "doc", "low"])
+        runs = [[{"a": a, "b": b} for a, b in r] for r in earlier_elsewhere(rows, least)]
+        return rows[["seed", "around"]].assign(runs=runs)[[len(r) > 0 for r in runs]]
 
-    small = groups.select("rows").mapInPandas(sort_together, "key binary, runs array<struct<a: int, b: int>>")
+    few = groups.mapInPandas(sort_together, "seed long, around long, runs array<struct<a: int, b: int>>")
     # Seeds with very many surroundings: every string by itself, summed before it moves.
-    strings = shared.where(F.col("count") > TOGETHER).select(
-        "key", "doc", "low", "around", F.explode(F.sequence(F.lit(0), F.length("around") - least)).alias("a")
+    strings = shared.where(F.col("others") > TOGETHER).select(
+        "seed", "around", "doc", "low", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - least)).alias("a")
     )
     strings = strings.select(
-        "key", F.sha2(F.substring("around", F.col("a") + 1, F.lit(least)), 256).alias("string"), "a",
+        "seed", "around", "a", F.sha2(F.substring("bytes", F.col("a") + 1, F.lit(least)), 256).alias("string"),
         F.struct("doc", (F.col("low") + F.col("a")).alias("start")).alias("place"),
     )
     oldest = strings.groupBy("string").agg(F.min("place").alias("oldest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = strings.join(oldest, "string").where("place != oldest").groupBy("key")
-    return small.union(later.agg(F.collect_list(F.struct("a", F.col("a").alias("b"))).alias("runs")))
+    later = strings.join(oldest, "string").where("place != oldest").groupBy("seed", "around")
+    return few.union(later.agg(F.collect_list(F.struct("a", F.col("a").alias("b"))).alias("runs")))
 
 
 def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 100) -> DataFrame:
@@ -192,32 +195,34 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for before, texts in batched((t.encode() for t in batch["text"]), BATCH):
-                text, seed, at, low, high = anchors(texts, least)
+                text, seed, around, low, size = anchors(texts, least)
                 rows = before + text
-                yield pd.DataFrame({"seed": seed, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "at": at, "low": low, "high": high})
+                yield pd.DataFrame({"seed": seed, "around": around, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "low": low, "size": size})
 
-    places = repeated(docs.mapInPandas(seeds, "seed long, doc long, body long, at int, low int, high int"), "seeds")
-    by_text = places.groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "at", "low", "high")).alias("places"))
-    utf8 = docs.select("doc", "body", F.encode("text", "UTF-8").alias("utf8"))
-    cut = F.transform("places", lambda p: F.struct(p["seed"], p["low"], (p["at"] - p["low"]).alias("left"), F.substring(F.col("utf8"), p["low"] + 1, p["high"] - p["low"] + least).alias("around")))
-    around = utf8.join(by_text, ["doc", "body"]).select("doc", "body", F.explode(cut).alias("p")).select("doc", "body", "p.*")
-    key = F.unhex(F.substring(F.sha2(F.concat(F.encode(F.concat_ws(" ", "seed", "left"), "UTF-8"), F.lit(b" "), "around"), 256), 1, 32))
-    around = settle(around.withColumn("key", key), "surroundings")
+    places = docs.mapInPandas(seeds, "seed long, around long, doc long, body int, low int, size int")
+    places = settle(repeated(places, "seeds"), "repeated-seeds")
     once = settle(
-        around.groupBy("key", "seed", "around").agg(F.min(F.struct("doc", "low")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .select("key", "seed", "around", "first.doc", "first.low", "n"),
-        "surroundings-once",
+        places.groupBy("seed", "around").agg(F.min(F.struct("doc", "low", "body", "size")).alias("first"), F.count(F.lit(1)).alias("n")),
+        "surroundings",
     )
-    runs = settle(_compare(once.drop("n"), least), "older-strings")
-    firsts = once.select("key", "n", F.struct("doc", "low").alias("first")).join(runs, "key", "left").where("n > 1 or runs is not null")
+    several = settle(once.groupBy("seed").agg(F.count(F.lit(1)).alias("others")).where("others > 1"), "seeds-to-compare")
+    wanted = once.join(several, "seed").groupBy("first.doc", "first.body").agg(
+        F.collect_list(F.struct("seed", "around", "others", "first.low", "first.size")).alias("wanted")
+    )
+    utf8 = docs.select("doc", "body", F.encode("text", "UTF-8").alias("utf8"))
+    cut = F.transform("wanted", lambda w: F.struct(w["seed"], w["around"], w["others"], w["low"], F.substring(F.col("utf8"), w["low"] + 1, w["size"]).alias("bytes")))
+    shared = utf8.join(settle(wanted, "wanted"), ["doc", "body"]).select("doc", F.explode(cut).alias("w")).select("doc", "w.*")
+    runs = settle(_compare(settle(shared, "bytes-to-compare"), least), "older-strings")
+    firsts = once.join(runs, ["seed", "around"], "left").where("n > 1 or runs is not null").select("seed", "around", "first", "runs")
     whole = F.array(F.struct(F.col("low").alias("a"), (F.col("low") + F.col("size")).alias("b")))
     partly = F.transform("runs", lambda r: F.struct((F.col("low") + r["a"]).alias("a"), (F.col("low") + r["b"] + least).alias("b")))
-    covered = (
-        around.select("key", "doc", "body", "low", F.length("around").alias("size"))
-        .join(settle(firsts, "first-places"), "key")
-        .select("doc", "body", F.explode(F.when(F.struct("doc", "low") != F.col("first"), whole).otherwise(partly)).alias("run"))
+    is_first = (F.col("doc") == F.col("first.doc")) & (F.col("low") == F.col("first.low"))
+    covered = settle(
+        places.join(settle(firsts, "first-places"), ["seed", "around"])
+        .select("doc", "body", F.explode(F.when(is_first, partly).otherwise(whole)).alias("run"))
         .groupBy("doc", "body")
-        .agg(F.sort_array(F.collect_set("run")).alias("runs"))
+        .agg(F.sort_array(F.collect_set("run")).alias("runs")),
+        "covered",
     )
 
     @F.pandas_udf("kept binary, removed array<struct<a: int, b: int>>")
