@@ -20,7 +20,7 @@ from turnstile.plans import features as feat
 from turnstile.plans import model as mdl
 from turnstile.plans.split import chronological_split
 from turnstile.plans.star import load_star, star_games
-from turnstile.session import new_run_dir, pin_utc
+from turnstile.session import new_run_dir, path_exists, pin_utc
 from turnstile.sources import landing
 from turnstile.sources.sinks import write_csv, write_parquet
 
@@ -151,18 +151,16 @@ def train_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_saved_model(spark: SparkSession, folder: str, locations: dict[str, str] | None = None) -> DataFrame:
-    """Reload saved models by name and score every feature row; a missing model is skipped."""
+    """Reload saved models by name and score every feature row; a missing model is skipped, an unreadable one raises."""
     run = ForecastRun(spark, folder)
     if locations is None:
         run.model
         locations = {FOREST_NAME: run.model_path}
     parts = []
     for name, path in locations.items():
-        try:
-            model = PipelineModel.load(path)
-        except Exception as exc:  # a missing or unreadable model is reported and skipped
-            print(f"model {name!r} at {path} skipped: {type(exc).__name__}")
+        if not path_exists(spark, path):
             continue
+        model = PipelineModel.load(path)
         parts.append(
             mdl.score(model, run.features).select("game_id", F.lit(name).alias("model_name"), "pred_attendance")
         )

@@ -192,5 +192,8 @@ def resolve_surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all unusable landing rows with their raw body to a side table and list them."""
     pin_utc(spark)
-    return quarantine(landing.Landing.read(spark, folder)).select("source", "row_id", "reason")
+    path = new_run_dir(spark, "quarantine")
+    quarantine(landing.Landing.read(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path).select("source", "row_id", "reason")

@@ -37,6 +37,13 @@ def storage_root(spark: SparkSession) -> str:
     return (spark.conf.get(WAREHOUSE_CONF, None) or scratch_root(spark)).rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; an unreachable store raises."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run, so no write ever replaces a path being read."""
     return f"{storage_root(spark)}/turnstile/{label}-{uuid.uuid4().hex[:12]}"

@@ -93,9 +93,20 @@ WEATHER = _with_corrupt(
 )
 
 
+def is_json(body: Column) -> Column:
+    """Whether a body is one JSON value; the brackets show text after it, and a second or no value."""
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
+
+
 def parse(body: Column, schema: T.StructType) -> Column:
-    """Parse a JSON body with an explicit schema; malformed text lands in ``_corrupt_record``."""
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Parse a JSON body with an explicit schema; malformed text lands in ``_corrupt_record``.
+
+    The parser also reports valid JSON whose fields have other types than the
+    schema's. Such a body is usable: its other fields keep their values. Only a
+    reported body is looked at again.
+    """
+    parsed = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return parsed.withField(CORRUPT, F.when(parsed[CORRUPT].isNotNull() & ~is_json(body), parsed[CORRUPT]))
 
 
 def parsed_ok(parsed: Column) -> Column:

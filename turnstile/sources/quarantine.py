@@ -6,25 +6,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from turnstile.sources import landing
-from turnstile.sources.payloads import CORRUPT, body_problem, parse
-
-# Validity needs only the parser's verdict (and the weather error marker), so
-# the check parses with a near-empty schema: no values are converted.
-_VALIDITY = T.StructType([T.StructField(CORRUPT, T.StringType())])
-_WEATHER_VALIDITY = T.StructType(
-    [T.StructField("error", T.StringType()), T.StructField(CORRUPT, T.StringType())]
-)
+from turnstile.sources.payloads import is_json
 
 
 def row_problems(df: DataFrame, id_col: str, weather: bool = False) -> DataFrame:
     """row_id, body and reason for every row (reason null when usable)."""
-    j = parse(F.col("body"), _WEATHER_VALIDITY if weather else _VALIDITY)
-    reason = body_problem(F.col("body"), j)
+    body = F.col("body")
+    reason = F.when(body.isNull(), F.lit("null_body")).when(~is_json(body), F.lit("invalid_json"))
     if weather:
-        reason = F.coalesce(reason, F.when(F.lower(j["error"]) == "true", F.lit("error_response")))
+        reason = reason.when(F.lower(F.get_json_object(body, "$.error")) == "true", F.lit("error_response"))
     return df.select(F.col(id_col).cast("bigint").alias("row_id"), "body", reason.alias("reason"))
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators.latest import latest_per_key
+from turnstile.session import path_exists
 
 
 class VersionedState:
@@ -25,10 +25,8 @@ class VersionedState:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return None
+        path = f"{self.root}/_log"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def latest_epoch(self, before: int | None = None) -> int | None:
         log = self._log()
