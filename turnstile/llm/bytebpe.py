@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
@@ -33,6 +34,8 @@ class Vocabulary:
         self.longest = max(map(len, ranks), default=0)
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._borders: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
+        self.usable = {token for token in ranks if self.made(token)}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None for a byte or a token that no merge makes."""
@@ -48,21 +51,24 @@ class Vocabulary:
     def made(self, token: bytes) -> bool:
         return len(token) == 1 or self.halves(token) is not None
 
-    def _border(self, token: bytes, side: int) -> Iterator[tuple[bytes, float]]:
+    def _border(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """Parts at the left (0) or right (1) end of ``token``, with the rank at which each was taken in."""
-        until = NEVER
-        while True:
-            yield token, until
-            if (parts := self.halves(token)) is None:
-                return
-            until, token = self.ranks[token], parts[side]
+        found = self._borders.get((token, side))
+        if found is None:
+            found, part = [(token, NEVER)], token
+            while (parts := self.halves(part)) is not None:
+                found.append((parts[side], self.ranks[part]))
+                part = parts[side]
+            self._borders[token, side] = found
+        return found
 
     def _crossed(self, left: bytes, right: bytes, limit: float) -> bool:
+        ranks, right_border = self.ranks, self._border(right, 0)
         for a, a_until in self._border(left, 1):
-            for b, b_until in self._border(right, 0):
-                rank = self.ranks.get(a + b, NEVER)
+            for b, b_until in right_border:
+                rank = ranks.get(a + b)
                 # Of equal merges the leftmost comes first.
-                if rank < limit and rank < a_until and rank <= b_until:
+                if rank is not None and rank < limit and rank < a_until and rank <= b_until:
                     return True
         return False
 
@@ -90,10 +96,11 @@ class Encoded:
 
     def _next(self) -> bytes:
         """The last token of the first prefix that has none yet."""
-        end, known = len(self.last), self.vocabulary
+        data, last, known = self.data, self.last, self.vocabulary
+        end, usable = len(last), known.usable
         for start in range(max(0, end - known.longest), end):
-            token = self.data[start:end]
-            if token in known.ranks and known.made(token) and (not start or known.neighbours(self.last[start], token)):
+            token = data[start:end]
+            if token in usable and (not start or known.neighbours(last[start], token)):
                 return token
         raise ValueError("the vocabulary lacks a byte of the text")
 
@@ -140,8 +147,11 @@ def _chunk_ids(content: bytes) -> ChunkIds:
 
     def encode(chunks: Sequence[str]) -> Iterator[bytes]:
         for chunk in chunks:
-            ids = [i for piece in PIECES.findall(chunk) for i in Encoded(vocabulary, piece.encode()).ids()]
-            yield np.array(ids, "<i4").tobytes()
+            ids = []
+            for piece in map(str.encode, PIECES.findall(chunk)):
+                whole = vocabulary.ranks.get(piece)
+                ids += Encoded(vocabulary, piece).ids() if whole is None else [whole]
+            yield array("i", ids).tobytes()
 
     return ChunkIds(encode)
 
