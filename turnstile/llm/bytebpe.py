@@ -18,6 +18,10 @@ from turnstile.llm.chunks import ChunkIds
 #: Cuts a text into the pieces that are encoded separately.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NEVER = float("inf")
+#: Bytes at the end of a string whose table entries may be found by recursion.
+DEEPEST = 200
+#: Pairs of tokens remembered by one worker process (about 150 bytes each).
+PAIRS = 400_000
 
 
 class Vocabulary:
@@ -33,7 +37,7 @@ class Vocabulary:
         self.ranks = ranks
         self.longest = max(map(len, ranks), default=0)
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self._borders: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self.usable = {token for token in ranks if self.made(token)}
 
@@ -74,11 +78,11 @@ class Vocabulary:
 
     def neighbours(self, left: bytes, right: bytes) -> bool:
         """Whether ``right`` may follow ``left`` in an encoding."""
-        found = self._pairs.get((left, right))
+        found = self.pairs.get((left, right))
         if found is None:
-            if len(self._pairs) > 2_000_000:
-                self._pairs.clear()
-            found = self._pairs[left, right] = not self._crossed(left, right, NEVER)
+            if len(self.pairs) > PAIRS:
+                self.pairs.clear()
+            found = self.pairs[left, right] = not self._crossed(left, right, NEVER)
         return found
 
 
@@ -86,47 +90,60 @@ class Encoded:
     """A byte string with the last token of the encoding of each of its prefixes.
 
     A prefix has exactly one encoding, so its last token, and the last token of
-    what stands before that, and so on, spell it out. Appending extends the
-    table; an edit recomputes it only until it agrees with the old one again.
+    what stands before that, and so on, spell it out. An entry is found when it
+    is first asked for. Appending extends the table; an edit recomputes it only
+    until it agrees with the old one again.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", [b""]
-        self.append(data)
+        self.vocabulary, self.data = vocabulary, data
+        self.last: list[bytes | None] = [b"", *[None] * len(data)]
 
-    def _next(self) -> bytes:
-        """The last token of the first prefix that has none yet."""
+    def _last(self, end: int) -> bytes:
+        """Find the last token of the prefix of ``end`` bytes."""
         data, last, known = self.data, self.last, self.vocabulary
-        end, usable = len(last), known.usable
-        for start in range(max(0, end - known.longest), end):
+        usable, pairs = known.usable, known.pairs
+        for start in range(end - known.longest if end > known.longest else 0, end):
             token = data[start:end]
-            if token in usable and (not start or known.neighbours(last[start], token)):
+            if token in usable:
+                if start:
+                    before = last[start] or self._last(start)
+                    fits = pairs.get((before, token))
+                    if not (known.neighbours(before, token) if fits is None else fits):
+                        continue
+                last[end] = token
                 return token
         raise ValueError("the vocabulary lacks a byte of the text")
 
+    def _fill(self, end: int) -> None:
+        """Find the entries before ``end``, from the left, which keeps the recursion shallow."""
+        for at in range(1, end):
+            if self.last[at] is None:
+                self._last(at)
+
     def append(self, more: bytes) -> None:
         self.data += more
-        while len(self.last) <= len(self.data):
-            self.last.append(self._next())
+        self.last += [None] * len(more)
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of the bytes from ``start`` to ``end``."""
+        self._fill(len(self.last))
         old, shift, agreed = self.last, start + len(new) - end, 0
         self.data = self.data[:start] + new + self.data[end:]
-        self.last = old[: start + 1]
-        while len(self.last) <= len(self.data):
-            at = len(self.last)
+        self.last = old[: start + 1] + [None] * (len(self.data) - start)
+        for at in range(start + 1, len(self.last)):
             if at > start + len(new) and agreed >= self.vocabulary.longest:
-                self.last += old[at - shift :]
+                self.last[at:] = old[at - shift :]
                 return
-            self.last.append(self._next())
-            same = at > start + len(new) and self.last[-1] == old[at - shift]
+            same = at > start + len(new) and self._last(at) == old[at - shift]
             agreed = agreed + 1 if same else 0
 
     def tokens(self) -> list[bytes]:
-        found, end = [], len(self.data)
+        found, last, end = [], self.last, len(self.data)
+        if end > DEEPEST:
+            self._fill(end - DEEPEST)
         while end:
-            found.append(self.last[end])
+            found.append(last[end] or self._last(end))
             end -= len(found[-1])
         return found[::-1]
 
@@ -146,11 +163,15 @@ def _chunk_ids(content: bytes) -> ChunkIds:
     vocabulary = Vocabulary(read_ranks(content))
 
     def encode(chunks: Sequence[str]) -> Iterator[bytes]:
+        ranks = vocabulary.ranks
         for chunk in chunks:
             ids = []
             for piece in map(str.encode, PIECES.findall(chunk)):
-                whole = vocabulary.ranks.get(piece)
-                ids += Encoded(vocabulary, piece).ids() if whole is None else [whole]
+                whole = ranks.get(piece)
+                if whole is None:
+                    ids += map(ranks.__getitem__, Encoded(vocabulary, piece).tokens())
+                else:
+                    ids.append(whole)
             yield array("i", ids).tobytes()
 
     return ChunkIds(encode)

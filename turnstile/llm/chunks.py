@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 #: Chunks remembered by one worker process (about 200 bytes each); beyond it, it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Characters of text handled at a time.
 AT_A_TIME = 1_000_000
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
