@@ -182,14 +182,17 @@ def approx_team_quartiles(hist: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quartiles from a bounded-memory sketch; each is an observed attendance value.
 
     ``percentile_approx`` with accuracy 10,000 has relative rank error of at
-    most 1/10,000, well inside one percent of rank.
+    most 1/10,000, well inside one percent of rank. It returns the value of rank
+    ceil(p * n), while the exact quantile lies at p * (n - 1) + 1. For the lower
+    quartile these part when n is a multiple of four; asking for slightly more
+    than a quarter gives the nearer value.
     """
     return (
         hist.filter(F.col("home_team").isNotNull())
         .groupBy("home_team")
         .agg(
             F.count(F.lit(1)).alias("games"),
-            F.percentile_approx("attendance", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+            F.percentile_approx("attendance", [0.2501, 0.5, 0.75], accuracy).alias("_q"),
         )
         .select(
             "home_team", "games",

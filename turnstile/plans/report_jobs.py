@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnstile.plans import drivers as drv
 from turnstile.plans import forecast_report as fr
 from turnstile.plans import scenarios as sc
-from turnstile.plans.views import forecasts_in_view, history
+from turnstile.plans.views import forecasts_in_view, history, view_filter
 from turnstile.sources import landing
 
 
@@ -163,10 +163,15 @@ def scenario_vs_history(spark: SparkSession, folder: str) -> DataFrame:
     return sc.scenario_vs_history(eff, hist)
 
 
-def executive_forecast_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecast page as one long table: section, rank and a JSON payload per row."""
-    flagged = fr.forecast_flags(forecasts_in_view(spark, folder, stage=True))
+def executive_forecast_page(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """The forecast page as one long table: section and a JSON payload per row.
+
+    ``filters`` are the keyword arguments of ``view_filter``; demand thresholds
+    follow from the forecasts that pass them.
+    """
+    flagged = fr.forecast_flags(view_filter(forecasts_in_view(spark, folder, stage=True), **filters))
     sections = {
+        "forecasts": flagged.select(*fr.FLAG_COLUMNS),
         "kpis": fr.forecast_kpis(flagged),
         "daily": fr.daily_forecast(flagged),
         "flag_counts": fr.flag_counts(flagged),
@@ -176,9 +181,12 @@ def executive_forecast_page(spark: SparkSession, folder: str) -> DataFrame:
     return _page(sections)
 
 
-def attendance_drivers_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The drivers page as one long table: section and a JSON payload per row."""
-    hist = history(spark, folder, stage=True)
+def attendance_drivers_page(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """The drivers page as one long table: section and a JSON payload per row.
+
+    ``filters`` are the keyword arguments of ``view_filter``.
+    """
+    hist = view_filter(history(spark, folder, stage=True), **filters)
     top_hist = drv.top_teams_semi_join(hist)
     corr = drv.correlation_matrix(hist)
     sections = {

@@ -174,7 +174,8 @@ def forecast_view_job(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts_in_view(spark, folder)
 
 
-def view_filter_job(spark: SparkSession, folder: str) -> DataFrame:
-    return view_filter(history(spark, folder)).select(
+def view_filter_job(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    """The game history under the report filters (the keyword arguments of ``view_filter``)."""
+    return view_filter(history(spark, folder), **filters).select(
         "game_id", "game_date", "home_team", "weekend_flag", "indoor_flag", "temperature_f", "attendance"
     )
