@@ -100,6 +100,7 @@ def test_byte_pairs_survive_edits():
         text = bytebpe.Encoded(known, data[:20])
         text.append(data[20:])
         assert text.ids() == bytebpe.Encoded(known, data).ids() and b"".join(text.tokens()) == data
+        assert known.tokens(data) == text.tokens()
         a, b = sorted(rng.integers(0, 30, 2).tolist())
         text.replace(a, b, b"cabba")
         assert text.tokens() == bytebpe.Encoded(known, data[:a] + b"cabba" + data[b:]).tokens()

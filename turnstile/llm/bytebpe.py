@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 NEVER = float("inf")
 #: Bytes at the end of a string whose table entries may be found by recursion.
 DEEPEST = 200
-#: Pairs of tokens remembered by one worker process (about 150 bytes each).
+#: Pairs of tokens, and prefixes of short strings, remembered by one worker process (150 to 200 bytes each).
 PAIRS = 400_000
+PREFIXES = 200_000
+#: Bytes of a string whose prefixes are remembered for other strings too.
+SHORT = 64
 
 
 class Vocabulary:
@@ -39,6 +43,7 @@ class Vocabulary:
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self._borders: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
+        self._last: dict[bytes, bytes] = {}
         self.usable = {token for token in ranks if self.made(token)}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -85,6 +90,37 @@ class Vocabulary:
             found = self.pairs[left, right] = not self._crossed(left, right, NEVER)
         return found
 
+    def _last_token(self, data: bytes) -> bytes:
+        usable, pairs, last = self.usable, self.pairs, self._last
+        for start in range(len(data)):
+            token = data[start:]
+            if token in usable:
+                if start:
+                    head = data[:start]
+                    before = last.get(head) or self._last_token(head)
+                    fits = pairs.get((before, token))
+                    if not (self.neighbours(before, token) if fits is None else fits):
+                        continue
+                last[data] = token
+                return token
+        raise ValueError("the vocabulary lacks a byte of the text")
+
+    def tokens(self, data: bytes) -> list[bytes]:
+        """The encoding of a string.
+
+        Short strings, mostly words, share one table of their prefixes' last
+        tokens: a word that begins like an earlier one is encoded from there.
+        """
+        if len(data) > SHORT:
+            return Encoded(self, data).tokens()
+        if len(self._last) > PREFIXES:
+            self._last.clear()
+        found, last = [], self._last
+        while data:
+            found.append(last.get(data) or self._last_token(data))
+            data = data[: -len(found[-1])]
+        return found[::-1]
+
 
 class Encoded:
     """A byte string with the last token of the encoding of each of its prefixes.
@@ -169,7 +205,7 @@ def _chunk_ids(content: bytes) -> ChunkIds:
             for piece in map(str.encode, PIECES.findall(chunk)):
                 whole = ranks.get(piece)
                 if whole is None:
-                    ids += map(ranks.__getitem__, Encoded(vocabulary, piece).tokens())
+                    ids += map(ranks.__getitem__, vocabulary.tokens(piece))
                 else:
                     ids.append(whole)
             yield array("i", ids).tobytes()
@@ -193,7 +229,7 @@ def encode(spark: SparkSession, text: Column, ranks_file: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _chunk_ids(content.value)
         for texts in batches:
-            rows = list(encoder.texts(t.as_py() for t in texts))
+            rows = list(encoder.texts(texts.to_pylist()))
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
@@ -206,8 +242,19 @@ def decode(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in read_ranks(content.value).items()}
+        ranks = read_ranks(content.value)
+        table = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            table[rank] = token
+        tokens = pa.array(table, pa.binary())
         for rows in batches:
-            yield pa.array([None if r is None else b"".join(map(tokens.__getitem__, r.values.to_numpy().tolist())) for r in rows], pa.binary())
+            # Taken one after another, the tokens' bytes are the texts' bytes.
+            spelled = tokens.take(rows.values)
+            if spelled.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            _, ends, content_bytes = spelled.buffers()
+            places = np.frombuffer(ends, np.int32, len(spelled) + 1, spelled.offset * 4)[rows.offsets.to_numpy()]
+            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places), content_bytes])
+            yield pc.if_else(rows.is_null(), None, texts)
 
     return data(ids)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-#: Chunks remembered by one worker process (about 200 bytes each); beyond it, it starts afresh.
-REMEMBERED = 400_000
+#: Chunks after which a worker process forgets those not met since the last such time (about 200 bytes each).
+REMEMBERED = 200_000
 #: Characters of text handled at a time.
 AT_A_TIME = 1_000_000
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -25,9 +25,13 @@ class ChunkIds(dict):
     def __init__(self, encode: Callable[[Sequence[str]], Iterable[bytes]]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes | None] = {}
 
     def _learn(self, chunks: set[str]) -> None:
-        new = list(chunks.difference(self))
+        new = chunks.difference(self)
+        met_before = new & self.older.keys()
+        self.update((c, self.older[c]) for c in met_before)
+        new -= met_before
         loose = [c for c in new if c[-1:].isspace()]
         self.update(dict.fromkeys(loose))
         firm = [c for c in new if not c[-1:].isspace()]
@@ -46,6 +50,7 @@ class ChunkIds(dict):
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         # A text with the marker itself is left whole, as one chunk.
         parts = [[t] if "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
