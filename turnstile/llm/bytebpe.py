@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.chunks import ChunkIds
 
+#: Rows handled at a time, so that a worker never holds a large batch in several forms.
+ROWS = 256
 #: Cuts a text into the pieces that are encoded separately.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NEVER = float("inf")
@@ -218,6 +220,11 @@ def _shared(spark: SparkSession, ranks_file: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from (batch.slice(at, ROWS) for at in range(0, len(batch), ROWS))
+
+
 def encode(spark: SparkSession, text: Column, ranks_file: str) -> Column:
     """Token ids (array<int>) of each whole text; an empty array for a null or empty text.
 
@@ -228,7 +235,7 @@ def encode(spark: SparkSession, text: Column, ranks_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _chunk_ids(content.value)
-        for texts in batches:
+        for texts in _parts(batches):
             rows = list(encoder.texts(texts.to_pylist()))
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
@@ -247,13 +254,14 @@ def decode(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
         for token, rank in ranks.items():
             table[rank] = token
         tokens = pa.array(table, pa.binary())
-        for rows in batches:
+        for rows in _parts(batches):
+            cuts = rows.offsets.to_numpy()
             # Taken one after another, the tokens' bytes are the texts' bytes.
-            spelled = tokens.take(rows.values)
+            spelled = tokens.take(rows.values[cuts[0] : cuts[-1]])
             if spelled.null_count:
                 raise ValueError("an id is not in the vocabulary")
             _, ends, content_bytes = spelled.buffers()
-            places = np.frombuffer(ends, np.int32, len(spelled) + 1, spelled.offset * 4)[rows.offsets.to_numpy()]
+            places = np.frombuffer(ends, np.int32, len(spelled) + 1, spelled.offset * 4)[cuts - cuts[0]]
             texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places), content_bytes])
             yield pc.if_else(rows.is_null(), None, texts)
 
