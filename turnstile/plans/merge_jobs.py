@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.merge import replace_by_key
 from turnstile.plans import star as st
-from turnstile.plans.ingest import GAME_COLUMNS, Ingest, venue_enrich
+from turnstile.plans.ingest import GAME_COLUMNS, Ingest
 from turnstile.session import new_run_dir, pin_utc
 from turnstile.sources import landing
 from turnstile.sources.schedule import flatten_schedule
 from turnstile.sources.sinks import write_parquet
-from turnstile.sources.venues import extract_venues
 
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,15 +34,10 @@ def touched_games(new: landing.Landing) -> DataFrame:
     return reduce(DataFrame.unionByName, [sched, feeds, weather]).filter(F.col("game_id").isNotNull()).distinct()
 
 
-def batch_games(all_landings: landing.Landing, new: landing.Landing) -> DataFrame:
-    """Loaded rows of the games touched after the cutoff, from all their landings."""
-    return Ingest(all_landings).loaded.join(touched_games(new), "game_id", "left_semi")
-
-
-def batch_venues(all_landings: landing.Landing, new: landing.Landing) -> DataFrame:
-    """Venue attributes from catalog entries after the cutoff (newer non-null values)."""
-    entries = Ingest(all_landings).entries
-    return venue_enrich(entries, extract_venues(new.venue_pages), all_landings.venue_overrides)
+def batch_games(all_landings: landing.Landing, touched: DataFrame) -> DataFrame:
+    """Loaded rows of the touched games, from all their landings; no other game's bodies are parsed."""
+    mine = all_landings.of_games(touched.select(F.col("game_id").alias("game_pk")))
+    return Ingest(mine).loaded.join(touched, "game_id", "left_semi")
 
 
 def merge_star(target: st.Star, games: DataFrame, venues: DataFrame) -> st.Star:
@@ -67,32 +61,33 @@ class IncrementalLoad:
         self.old = self.all.where_fetched(lambda c: c <= cut)
         self.new = self.all.where_fetched(lambda c: c > cut)
         self.target, _ = st.load_landing(self.old, f"{self.out}/target")
-        self.games = write_parquet(batch_games(self.all, self.new), f"{self.out}/batch/games")
-        self.venues = write_parquet(batch_venues(self.all, self.new), f"{self.out}/batch/venues")
+        touched = write_parquet(touched_games(self.new), f"{self.out}/batch/touched")
+        self.games = write_parquet(batch_games(self.all, touched), f"{self.out}/batch/games")
+        self.venues = write_parquet(Ingest(self.all).venues, f"{self.out}/batch/venues")
 
     def merged(self) -> st.Star:
         return st.write_star(merge_star(self.target, self.games, self.venues), f"{self.out}/merged")
 
 
-def upsert_dim_team(spark: SparkSession, folder: str) -> DataFrame:
-    return IncrementalLoad(spark, folder).merged().dim_team.select("team_id", "team_name")
+def upsert_dim_team(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return IncrementalLoad(spark, folder, cutoff).merged().dim_team.select("team_id", "team_name")
 
 
-def upsert_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return IncrementalLoad(spark, folder).merged().dim_date
+def upsert_dim_date(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return IncrementalLoad(spark, folder, cutoff).merged().dim_date
 
 
-def upsert_dim_venue(spark: SparkSession, folder: str) -> DataFrame:
-    return IncrementalLoad(spark, folder).merged().dim_venue
+def upsert_dim_venue(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return IncrementalLoad(spark, folder, cutoff).merged().dim_venue
 
 
-def upsert_fact_game(spark: SparkSession, folder: str) -> DataFrame:
-    return st.star_games(IncrementalLoad(spark, folder).merged()).select(*GAME_COLUMNS[:9])
+def upsert_fact_game(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return st.star_games(IncrementalLoad(spark, folder, cutoff).merged()).select(*GAME_COLUMNS[:9])
 
 
-def upsert_fact_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return IncrementalLoad(spark, folder).merged().fact_weather
+def upsert_fact_weather(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return IncrementalLoad(spark, folder, cutoff).merged().fact_weather
 
 
-def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return st.star_games(IncrementalLoad(spark, folder).merged())
+def incremental_star_merge(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return st.star_games(IncrementalLoad(spark, folder, cutoff).merged())

@@ -117,8 +117,8 @@ class ForecastRun:
         return write_parquet(ev.publish(current, rows), f"{self.out}/published_forecasts")
 
 
-def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return ForecastRun(spark, folder).features
+def build_feature_table(spark: SparkSession, folder: str, start=feat.DEFAULT_START, end=feat.DEFAULT_END) -> DataFrame:
+    return ForecastRun(spark, folder, start=start, end=end).features
 
 
 def export_feature_splits(spark: SparkSession, folder: str) -> DataFrame:

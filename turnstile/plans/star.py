@@ -76,11 +76,12 @@ def dim_date(games: DataFrame, existing: DataFrame | None = None) -> DataFrame:
 def dim_venue(games: DataFrame, venues: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Venue names of the games with their attributes; a newer null never erases a value.
 
+    Existing venues take their newest attributes too, with or without a game.
     ``indoor_flag`` is null on insert and never updated.
     """
     names = games.select("venue_name").distinct()
     ids = next_ids(existing, names, "venue_name", "venue_id")
-    fresh = names.join(venues.select("venue_name", *VENUE_ATTRS), "venue_name", "left")
+    fresh = venues.select("venue_name", *VENUE_ATTRS)
     if existing is None:
         return ids.join(fresh, "venue_name", "left").select(
             "venue_id", "venue_name", *VENUE_ATTRS[:2], F.lit(None).cast("boolean").alias("indoor_flag"), *VENUE_ATTRS[2:]

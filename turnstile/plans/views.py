@@ -143,8 +143,8 @@ def base_games_job(spark: SparkSession, folder: str) -> DataFrame:
     return feat.base_games(_features_of(spark, folder).games)
 
 
-def eligible_games_job(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.eligible_games(feat.base_games(_features_of(spark, folder).games))
+def eligible_games_job(spark: SparkSession, folder: str, start=feat.DEFAULT_START, end=feat.DEFAULT_END) -> DataFrame:
+    return feat.eligible_games(feat.base_games(_features_of(spark, folder).games), start, end)
 
 
 def team_results_job(spark: SparkSession, folder: str) -> DataFrame:

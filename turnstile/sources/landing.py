@@ -49,6 +49,11 @@ class Landing:
             out[n] = self.tables[n].filter(condition(self.tables[n]["fetched_at"]))
         return Landing(out)
 
+    def of_games(self, ids: DataFrame) -> "Landing":
+        """Only the feeds and weather responses of the games in ``ids`` (column ``game_pk``)."""
+        kept = {n: self.tables[n].join(ids, "game_pk", "left_semi") for n in (GAME_FEEDS, WEATHER_RESPONSES)}
+        return Landing(self.tables | kept)
+
 
 def stream_path(folder: str, name: str) -> str:
     """Path pattern for a file stream over one landing dataset.
