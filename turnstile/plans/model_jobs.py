@@ -22,7 +22,7 @@ from turnstile.plans.split import chronological_split
 from turnstile.plans.star import load_star, star_games
 from turnstile.session import new_run_dir, path_exists, pin_utc
 from turnstile.sources import landing
-from turnstile.sources.sinks import write_csv, write_parquet
+from turnstile.sources.sinks import versions, write_csv, write_parquet
 
 FOREST_NAME = "random_forest"
 
@@ -76,7 +76,7 @@ class ForecastRun:
     def model(self) -> PipelineModel:
         """Fitted on the training part only; preprocessing and forest are saved together."""
         fitted = mdl.fit(self.train.persist())
-        fitted.write().overwrite().save(self.model_path)
+        fitted.write().save(self.model_path)
         return PipelineModel.load(self.model_path)
 
     @cached_property
@@ -110,11 +110,27 @@ class ForecastRun:
         write_csv(table, f"{self.out}/model_comparison")
         return write_parquet(table, f"{self.out}/model_comparison_table")
 
-    def publish(self) -> DataFrame:
-        """Upsert the test forecasts into the published table; the new state goes to a fresh path."""
+    def publish(self, table: str | None = None) -> DataFrame:
+        """Upsert the test forecasts into the published table.
+
+        ``table`` names a lasting table that keeps what earlier runs published;
+        it begins with the landed forecasts. Without it the table is this run's own.
+        """
         current = landing.read_table(self.spark, self.folder, landing.PUBLISHED_FORECASTS)
         rows = ev.forecast_rows(self.test_intervals, ev.MODEL_NAME, ev.INTERVAL_METHOD, self.run_ts)
-        return write_parquet(ev.publish(current, rows), f"{self.out}/published_forecasts")
+        return publish_version(table or f"{self.out}/published_forecasts", rows, current)
+
+
+def publish_version(table: str, rows: DataFrame, first: DataFrame) -> DataFrame:
+    """Write the next version of a forecast table: its newest one (``first`` if none) with ``rows`` put in by key.
+
+    Readers take the newest complete version, so a failed write changes nothing.
+    Of two runs that publish at once, one fails and can be repeated.
+    """
+    spark = rows.sparkSession
+    complete, begun = versions(spark, table)
+    current = spark.read.parquet(f"{table}/v{complete}") if complete else first
+    return write_parquet(ev.publish(current, rows), f"{table}/v{begun + 1}")
 
 
 def build_feature_table(spark: SparkSession, folder: str, start=feat.DEFAULT_START, end=feat.DEFAULT_END) -> DataFrame:
@@ -185,8 +201,8 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return ForecastRun(spark, folder).comparison
 
 
-def publish_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return ForecastRun(spark, folder).publish()
+def publish_forecasts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return ForecastRun(spark, folder).publish(table)
 
 
 def forecast_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
