@@ -1,7 +1,11 @@
 """Operators on texts against brute force on small, odd tables: nulls, empty texts, ties, repeated rows, clashing names."""
 
+import os
+
 import numpy as np
 import pytest
+import tiktoken
+from pyspark.sql import functions as F
 
 from turnstile.llm import archive, bytebpe, language, lines, packing, passages, substrings
 
@@ -106,6 +110,18 @@ def test_byte_pairs_survive_edits():
         assert text.tokens() == bytebpe.Encoded(known, data[:a] + b"cabba" + data[b:]).tokens()
 
 
+def test_token_ids_equal_tiktoken_and_decode_to_the_text(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as f:
+        known = tiktoken.Encoding("own", pat_str=bytebpe.PIECES.pattern, mergeable_ranks=bytebpe.read_ranks(f.read()), special_tokens={})
+    texts = [None, "", " ", "a  b\n\n c\t", "it's 12½ naïve 日本語 🙂", "x" * 500 + " " + "ab" * 40, "nul\0 byte", "end <|endoftext|> ", LONG]
+    rows = [(i, texts[i % len(texts)]) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    ids = df.select("doc_id", bytebpe.encode(spark, F.col("text"), ranks).alias("ids"))
+    got = ids.select("doc_id", "ids", bytebpe.decode(spark, F.col("ids"), ranks).alias("data")).collect()
+    assert {r.doc_id: (r.ids, bytes(r.data)) for r in got} == {i: (known.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows}
+
+
 def test_language_of_words_seen_and_unseen():
     model = language.Model({"en": {"the": 50, "thing": 20, "with": 20}, "de": {"der": 50, "nicht": 20, "schule": 20}})
     scorer = language.Scorer(model)
