@@ -19,8 +19,11 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language can be told; those without a letter go."""
-    found = language.predict(docs, "text", language.fit(docs, "text", "lang"))
+    """Keep documents whose language can be told; only those without a letter go, labelled or not."""
+    model = language.fit(docs, "text", "lang")
+    if not model.languages:  # no row has a label to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(docs, "text", model)
     return docs.withColumn("_found", found).where(F.col("_found.lang") != language.UNKNOWN).select(docs.columns)
 
 
