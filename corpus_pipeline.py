@@ -18,6 +18,12 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row (``_row``), in the order of ids, null ids last."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return settle(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language can be told; only those without a letter go, labelled or not."""
     model = language.fit(docs, "text", "lang")
@@ -33,16 +39,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of each near-duplicate group."""
-    groups = simhash.simhash_components(docs, words_per_shingle=3, radius=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document of smallest id of each near-duplicate group, one row even if ids repeat."""
+    rows = _numbered(docs)
+    groups = simhash.simhash_components(rows, "_row", words_per_shingle=3, radius=2)
+    return rows.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document has too."""
-    found = settle(passages.near_duplicate_passages(docs), "passages")
-    return _with_text(docs, passages.without_passages(docs, found))
+    rows = _numbered(docs)
+    found = settle(passages.near_duplicate_passages(rows, "_row"), "passages")
+    return _with_text(docs, passages.without_passages(rows, found, "_row"))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
