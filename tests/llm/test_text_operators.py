@@ -62,6 +62,22 @@ def test_passages_with_small_changes_are_found(spark):
     assert left[1] == LONG and left[3] == rows[2][1] and left[4] is None
 
 
+def test_passages_are_found_though_earlier_documents_have_fragments(spark):
+    rng = np.random.default_rng(5)
+
+    def own(n):
+        return [f"v{k}" for k in rng.integers(0, 10**9, n)]
+
+    rows, expected = [], set()
+    for k in range(0, 400, 10):
+        passage = own(50)
+        rows += [(k, " ".join(own(30) + passage[:44] + own(30))), (k + 1, " ".join(own(30) + passage[6:] + own(30)))]
+        rows += [(k + 2 + i, " ".join(own(30) + passage + own(30))) for i in range(2)]
+        expected.add((k + 3, k + 2))
+    found = passages.near_duplicate_passages(docs(spark, rows))
+    assert expected <= {(r.doc_id, r.source_id) for r in found.collect()}
+
+
 def test_repeating_text_gives_few_signatures():
     hashes = passages.WordHashes()
     text, seed, _ = passages.signatures([hashes.shingles("the same five words again " * 4000)], 46)

@@ -128,15 +128,12 @@ def regions(pairs: list[tuple[int, int]], margin: int) -> list[tuple[int, int, i
 
 
 def alike(own: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
-    """Stretches (first, last) of ``own`` whose every ``width`` shingles overlap ``other`` by the similarity.
-
-    Two sets of equal size that share x of n have a Jaccard similarity of x / (2n - x).
-    """
+    """Stretches (first, last) of ``own`` whose every ``width`` shingles overlap ``other`` by the similarity."""
     if len(own) < width:
         return []
     shared = np.isin(own, other)
     sums = np.concatenate([[0], np.cumsum(shared)])
-    good = np.flatnonzero(sums[width:] - sums[:-width] >= np.ceil(2 * width * similarity / (1 + similarity) - 1e-9))
+    good = np.flatnonzero(sums[width:] - sums[:-width] >= least_shared(width, similarity))
     found: list[list[int]] = []
     for start in good.tolist():
         if found and start <= found[-1][1] + 1:
@@ -147,20 +144,63 @@ def alike(own: np.ndarray, other: np.ndarray, width: int, similarity: float) ->
     return [(int(hits[np.searchsorted(hits, a)]), int(hits[np.searchsorted(hits, b, "right") - 1])) for a, b in found]
 
 
+def least_shared(width: int, similarity: float) -> int:
+    """How many of ``width`` shingles two sets of that size share at the similarity: x of n give x / (2n - x)."""
+    return int(np.ceil(2 * width * similarity / (1 + similarity) - 1e-9))
+
+
+def earlier_matches(docs: np.ndarray, around: np.ndarray, wanted: np.ndarray, width: int, least: int) -> Iterator[tuple[int, int]]:
+    """Pairs (row, row of an earlier document) whose surroundings share a stretch that the row still wants.
+
+    Rows come in the order of ``docs``. ``around`` has the shingles around each
+    occurrence of one seed (0: none), ``wanted`` tells for every stretch of
+    ``width`` of them whether no match is known yet. Each row is held against one
+    distinct surrounding after the other until nothing it wants can be found.
+    """
+
+    def good(shared: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(np.pad(shared, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
+        return sums[:, width:] - sums[:, :-width] >= least
+
+    values, kind, count = np.unique(around, return_inverse=True, return_counts=True)
+    kind = kind.reshape(around.shape)
+    often = ((count > 1) & (values != 0))[kind]
+    wanted = wanted & good(often)  # a stretch of shingles that no other row has cannot match
+    rows = np.flatnonzero(wanted.any(1))
+    if not len(rows):
+        return
+    sources = np.flatnonzero(often.sum(1) >= least)
+    sources = np.sort(sources[np.unique(kind[sources], axis=0, return_index=True)[1]])
+    for source in sources.tolist():
+        rows = rows[(docs[rows] > docs[source]) | (rows > source)]
+        later = rows[docs[rows] > docs[source]]
+        if not len(rows):
+            return
+        has = np.zeros(len(values), bool)
+        has[kind[source]] = True
+        has[values == 0] = False
+        found = good(has[kind[later]]) & wanted[later]
+        for row in later[found.any(1)].tolist():
+            yield row, source
+        wanted[later] &= ~found
+        rows = rows[wanted[rows].any(1)]
+
+
 def near_duplicate_passages(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, similarity: float = 0.8
 ) -> DataFrame:
     """Passages of at least ``least_words`` words that an earlier document has too, up to small changes.
 
     Returns (id, start, end, source_id): characters from ``start`` up to ``end``
-    repeat a passage of the document ``source_id``, the one of smallest id that
-    shares the signature. Passages are compared by their sets of five-word
+    repeat a passage of the earlier document ``source_id``. Passages are compared by their sets of five-word
     shingles, letter case aside. Null and short texts have no passages; repeats
     within one document are no result, nor are rows equal in id. Null ids come
     first.
 
     Candidates agree in two minimum hashes. All occurrences are held against the
-    first one, so the work grows with their number, not with their pairs.
+    first one. Where that leaves stretches without a match, they are held against
+    the others too, each distinct surrounding once; stretches with too many
+    shingles of their own drop out before.
     """
     width = least_words - SHINGLE + 1
     docs = documents(df, id_col, text_col)
@@ -175,9 +215,55 @@ def near_duplicate_passages(
 
     places = settle(repeated(docs.mapInPandas(sign, "seed long, doc long, body int, at int"), "signatures"), "shared-signatures")
     firsts = settle(places.groupBy("seed").agg(F.min(F.struct("doc", "body", "at")).alias("first")), "first-signatures")
-    met = places.join(firsts, "seed").where("doc != first.doc").groupBy(
-        "doc", "body", F.col("first.doc").alias("source"), F.col("first.body").alias("source_body")
-    ).agg(F.collect_set(F.struct("at", F.col("first.at").alias("other"))).alias("pairs"))
+    met = places.join(firsts, "seed").where("doc != first.doc").select(
+        "doc", "body", "at", F.col("first.doc").alias("source"), F.col("first.body").alias("source_body"), F.col("first.at").alias("other")
+    )
+    found = _compared(docs, met, width, similarity)
+    rest = _compared(docs, _met_later(docs, places, found, width, similarity), width, similarity)
+    return found.union(rest).select(doc_id().alias(id_col), "start", "end", doc_id("source").alias("source_id")).distinct()
+
+
+def _met_later(docs: DataFrame, places: DataFrame, found: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Further pairs of ``places`` for the stretches that ``found`` does not cover, as :func:`_compared` takes them."""
+    others = places.groupBy("seed").agg(F.count_distinct("doc").alias("docs")).where("docs > 2").select("seed")
+    asked = places.join(others, "seed").groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "at")).alias("places"))
+    known = found.groupBy("doc", "body").agg(F.collect_set(F.struct("first", "last")).alias("known"))
+
+    @F.pandas_udf("array<struct<seed: long, at: int, around: binary, wanted: binary>>")
+    def surroundings(texts: pd.Series, places: pd.Series, known: pd.Series) -> pd.Series:
+        hashes, out = WordHashes(), []
+        for text, here, spans in zip(texts, places, known):
+            own = np.pad(hashes.shingles(text), width)
+            wanted = np.ones(len(own) - width + 1, bool)
+            for s in spans if spans is not None else ():
+                wanted[s["first"] + width : s["last"] + 2] = False
+            out.append([
+                {"seed": p["seed"], "at": p["at"], "around": own[p["at"] : p["at"] + 2 * width + 1].tobytes(), "wanted": wanted[p["at"] : p["at"] + width + 2].tobytes()}
+                for p in here
+            ])
+        return pd.Series(out)
+
+    rows = docs.join(asked, ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
+    rows = settle(rows.select("doc", "body", F.explode(surroundings("text", "places", "known")).alias("p")).select("doc", "body", "p.*"), "surroundings")
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for group in batch["rows"]:
+                around = np.frombuffer(b"".join(r["around"] for r in group), np.uint64).reshape(len(group), -1)
+                wanted = np.frombuffer(b"".join(r["wanted"] for r in group), bool).reshape(len(group), -1)
+                order = np.array([r["doc"] for r in group], np.int64)
+                for a, b in earlier_matches(order, around, wanted, width, least_shared(width, similarity)):
+                    out.append([group[a][c] for c in ("doc", "body", "at")] + [group[b][c] for c in ("doc", "body", "at")])
+            yield pd.DataFrame(out, columns=["doc", "body", "at", "source", "source_body", "other"])
+
+    groups = rows.groupBy("seed").agg(F.sort_array(F.collect_list(F.struct("doc", "body", "at", "around", "wanted"))).alias("rows"))
+    return settle(groups.select("rows").mapInPandas(pairs, "doc long, body int, at int, source long, source_body int, other int"), "later-matches")
+
+
+def _compared(docs: DataFrame, met: DataFrame, width: int, similarity: float) -> DataFrame:
+    """(doc, body, first, last, start, end, source): passages around the pairs ``met``, as shingles and characters."""
+    met = met.groupBy("doc", "body", "source", "source_body").agg(F.collect_set(F.struct("at", "other")).alias("pairs"))
 
     @F.pandas_udf("array<struct<a: int, b: int, c: int, d: int>>")
     def stretches(pairs: pd.Series) -> pd.Series:
@@ -204,24 +290,22 @@ def near_duplicate_passages(
         F.collect_list(F.struct("a", "b", "source", "other")).alias("asked")
     )
 
-    @F.pandas_udf("array<struct<start: int, end: int, source: long>>")
+    @F.pandas_udf("array<struct<first: int, last: int, start: int, end: int, source: long>>")
     def verify(texts: pd.Series, asked: pd.Series) -> pd.Series:
         hashes, out = WordHashes(), []
         for text, parts in zip(texts, asked):
             own, spans = hashes.shingles(text), set()
             for p in parts:
                 for first, last in alike(own[p["a"] : p["b"] + 1], np.frombuffer(p["other"], np.uint64), width, similarity):
-                    spans.add((p["a"] + first, p["a"] + last + SHINGLE - 1, p["source"]))
+                    spans.add((p["a"] + first, p["a"] + last, p["source"]))
             words = [m.span() for m in re.finditer(r"\S+", text)] if spans else []
-            out.append([{"start": words[a][0], "end": words[b][1], "source": s} for a, b, s in sorted(spans)])
+            out.append([
+                {"first": a, "last": b, "start": words[a][0], "end": words[b + SHINGLE - 1][1], "source": s} for a, b, s in sorted(spans)
+            ])
         return pd.Series(out)
 
-    return (
-        docs.join(asked, ["doc", "body"])
-        .select("doc", F.explode(verify("text", "asked")).alias("p"))
-        .select(doc_id().alias(id_col), "p.start", "p.end", doc_id(F.col("p.source")).alias("source_id"))
-        .distinct()
-    )
+    verified = docs.join(asked, ["doc", "body"]).select("doc", "body", F.explode(verify("text", "asked")).alias("p"))
+    return settle(verified.select("doc", "body", "p.*"), "passages-found")
 
 
 def without_passages(df: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
