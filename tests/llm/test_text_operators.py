@@ -84,6 +84,14 @@ def test_repeating_text_gives_few_signatures():
     assert len(text) < 20_000 and len(set(seed.tolist())) <= 75
 
 
+def test_passages_at_the_end_of_very_long_texts_are_signed():
+    shingles = np.random.default_rng(2).integers(1, 2**63, 4_400_000).astype(np.uint64)
+    for end in (4_400_000, passages.PART + 20):
+        text, seed, at = passages.signatures([shingles, shingles[end - 46 : end]], 46)
+        shared = np.isin(seed[text == 0], seed[text == 1])
+        assert shared.any() and (at[text == 0][shared] >= end - 46).all()
+
+
 @pytest.mark.parametrize("counts", [{1: 5}, {2048: 3, 1: 1}, {1500: 10_000, 500: 7000, 48: 20_000}, {683: 9000, 1024: 9000, 341: 9000}, {}])
 def test_packing_plan_places_every_piece_once(counts):
     histogram = np.zeros(2049, np.int64)

@@ -20,6 +20,8 @@ PLACES = np.uint64((1 << PLACE_BITS) - 1)
 SCATTER = 0x2C1B3D  # odd: places are scattered one to one, so that equal shingles have no order of their own
 #: Pairs of hash functions; a passage is a candidate if both hashes of any pair agree.
 PAIRS = 3
+#: Shingles signed in one go; with the stretch that overlaps the next ones they must have places of their own.
+PART = 1 << 21
 BATCH = 1 << 20
 REMEMBERED = 500_000
 
@@ -91,13 +93,8 @@ class CompactWindows:
         return np.concatenate([np.zeros(0, np.int64), *mine]), np.concatenate([np.zeros(0, np.int64), *theirs])
 
 
-def signatures(shingles: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, seed, at): pairs of minimum hashes that stretches of ``width`` shingles have, and where they lie."""
-    zero = np.zeros(1, np.uint64)
-    hashes = np.concatenate([zero, *[x for s in shingles for x in (s, zero)]])
-    edges = np.cumsum([1, *(len(s) + 1 for s in shingles)])
-    if len(hashes) <= width:
-        return tuple(np.zeros(0, np.int64) for _ in range(3))
+def _signed(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(seed, at) of the stretches of one part, which begins and ends with a break."""
     scattered = np.arange(len(hashes), dtype=np.uint64) * np.uint64(SCATTER) & PLACES
     out = []
     for pair in range(PAIRS):
@@ -110,6 +107,18 @@ def signatures(shingles: list[np.ndarray], width: int) -> tuple[np.ndarray, np.n
         a, b = trees[0].centre[mine], trees[1].centre[theirs]
         seed = (hashes[a] * np.uint64(3) ^ hashes[b]) * np.uint64(0xC4CEB9FE1A85EC53) + np.uint64(pair)
         out.append((seed.view(np.int64), np.minimum(a, b)))
+    return tuple(map(np.concatenate, zip(*out)))
+
+
+def signatures(shingles: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, seed, at): pairs of minimum hashes that stretches of ``width`` shingles have, and where they lie."""
+    zero = np.zeros(1, np.uint64)
+    hashes = np.concatenate([zero, *[x for s in shingles for x in (s, zero)]])[1:-1]
+    edges = np.cumsum([0, *(len(s) + 1 for s in shingles)])
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for start in range(0, len(hashes) - width + 1, PART):
+        seed, at = _signed(np.pad(hashes[start : start + PART + width - 1], 1), width)
+        out.append((seed, at - 1 + start))
     seed, at = map(np.concatenate, zip(*out))
     text = np.searchsorted(edges, at, "right") - 1
     return text, seed, at - edges[text]
