@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import archive, bytebpe, language, lines, packing, passages, pivots, simhash, substrings, vptree
+from turnstile.llm import archive, bytebpe, chat, language, lines, manifest, packing, passages, pivots, prefixes, simhash, substrings, vptree
+from turnstile.llm.streams import digests_in_order
 from turnstile.session import new_scratch_dir, settle
 
 SEQUENCE = 2048
@@ -109,3 +110,33 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def verified_rows(docs: DataFrame) -> DataFrame:
+    """Every document's place in a manifest, and whether the copy whose lengths are ``found_n_chars`` still matches it."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    now = manifest.row_digest("doc_id", "source", "lang", "found_n_chars", "text")
+    proven = manifest.manifest(docs.withColumn("found", now), columns, "doc_id", "lang", keep=["found"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.folded(F.col("found"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training and read back: counts, and digests of its turns and of what is learned."""
+    pieces = chat.format_chats(conversations).withColumn("back", chat.read_chat("formatted", "loss"))
+    said = F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    found = pieces.select(
+        "conv_id", "piece", F.array_join(said, "").alias("turns"), F.array_join("back.learned", "").alias("learned"),
+        F.size("back.turns").alias("n_turns"), F.char_length("formatted").alias("formatted_chars"),
+    ).withColumn("loss_chars", F.char_length("learned"))
+    found = digests_in_order(found, "conv_id", ["piece"], ["turns", "learned"], ["n_turns", "loss_chars", "formatted_chars"])
+    return found.select(
+        "conv_id", "n_turns", F.col("turns").alias("turns_sha256"), "loss_chars", F.col("learned").alias("loss_sha256"), "formatted_chars"
+    )
+
+
+def shared_beginnings(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations ``ids``, with what training on it once saves."""
+    return prefixes.prefix_tree(turns, ids).withColumnRenamed("ends", "ends_sha256")
