@@ -8,7 +8,7 @@ from turnstile.sources.feeds import extract_game_feeds
 from turnstile.sources.quarantine import row_problems
 from turnstile.sources.schedule import flatten_schedule
 from turnstile.sources.venues import venue_entries
-from turnstile.sources.weather import parse_weather
+from turnstile.sources.weather import usable_weather
 
 NOW = dt.datetime(2024, 5, 1)
 
@@ -37,8 +37,8 @@ def test_venue_page_keeps_entries_beside_a_wrong_location(spark):
 
 def test_weather_response_keeps_its_hours_beside_a_wrong_series(spark):
     columns = "response_id long, game_pk long, venue_id long, fetched_at timestamp, body string"
-    row = parse_weather(spark.createDataFrame([(1, 1, 7, NOW, WEATHER)], columns)).first()
-    assert row.usable and row.temperature_2m == ["20.5"]
+    row = usable_weather(spark.createDataFrame([(1, 1, 7, NOW, WEATHER)], columns)).first()
+    assert row.temperature_2m == ["20.5"]
 
 
 def test_only_malformed_bodies_are_set_aside(spark):

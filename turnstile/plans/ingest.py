@@ -19,7 +19,7 @@ from turnstile.sources import landing
 from turnstile.sources.feeds import extract_game_feeds, latest_feeds
 from turnstile.sources.schedule import flatten_schedule
 from turnstile.sources.venues import extract_venues
-from turnstile.sources.weather import parse_weather
+from turnstile.sources.weather import usable_weather
 
 ENTRY_ORDER = ["fetched_at", "page_id", "date_pos", "game_pos"]
 CLEAN_COLUMNS = [
@@ -147,7 +147,7 @@ def nearest_weather_rows(games: DataFrame, responses: DataFrame) -> DataFrame:
     Responses are joined to their game first, so each response is reduced to
     one reading inside its own row (array lambdas) before any per-game pick.
     """
-    usable = parse_weather(responses).filter("usable").select(
+    usable = usable_weather(responses).select(
         F.col("game_pk").alias("game_id"),
         "response_id", "fetched_at", "time", "temperature_2m", "precipitation", "windspeed_10m",
     )

@@ -6,30 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.numbers import attendance_number, runs_number
-from turnstile.sources.payloads import GAME_FEED, body_problem, parse, parsed_ok
-
-
-def parse_game_feeds(feeds: DataFrame) -> DataFrame:
-    j = parse(F.col("body"), GAME_FEED)
-    return feeds.select("feed_id", "game_pk", "fetched_at", "body", j.alias("j")).withColumn(
-        "problem", body_problem(F.col("body"), F.col("j"))
-    )
+from turnstile.sources.payloads import GAME_FEED, parsed
 
 
 def extract_game_feeds(feeds: DataFrame) -> DataFrame:
     """One row per feed whose body parses; unparseable numbers become null."""
-    return (
-        parse_game_feeds(feeds)
-        .filter(parsed_ok(F.col("j")))
-        .select(
-            "feed_id",
-            "game_pk",
-            "fetched_at",
-            F.col("j.gameData.status.detailedState").alias("status"),
-            attendance_number(F.col("j.gameData.gameInfo.attendance")).alias("attendance"),
-            runs_number(F.col("j.liveData.linescore.teams.home.runs")).alias("home_score"),
-            runs_number(F.col("j.liveData.linescore.teams.away.runs")).alias("away_score"),
-        )
+    return parsed(feeds, GAME_FEED, "feed_id", "game_pk", "fetched_at").select(
+        "feed_id",
+        "game_pk",
+        "fetched_at",
+        F.col("j.gameData.status.detailedState").alias("status"),
+        attendance_number(F.col("j.gameData.gameInfo.attendance")).alias("attendance"),
+        runs_number(F.col("j.liveData.linescore.teams.home.runs")).alias("home_score"),
+        runs_number(F.col("j.liveData.linescore.teams.away.runs")).alias("away_score"),
     )
 
 

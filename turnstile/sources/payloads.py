@@ -8,7 +8,7 @@ receives the raw text of a body that does not parse (for example truncated).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,22 +98,16 @@ def is_json(body: Column) -> Column:
     return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
 
 
-def parse(body: Column, schema: T.StructType) -> Column:
-    """Parse a JSON body with an explicit schema; malformed text lands in ``_corrupt_record``.
+def parsed(rows: DataFrame, schema: T.StructType, *keep: str) -> DataFrame:
+    """The rows whose ``body`` is JSON: the columns ``keep``, and the body's values in ``j``.
 
     The parser also reports valid JSON whose fields have other types than the
     schema's. Such a body is usable: its other fields keep their values. Only a
     reported body is looked at again.
-    """
-    parsed = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return parsed.withField(CORRUPT, F.when(parsed[CORRUPT].isNotNull() & ~is_json(body), parsed[CORRUPT]))
-
-
-def parsed_ok(parsed: Column) -> Column:
-    """True when the body was present and parsed as JSON."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
-
-def body_problem(body: Column, parsed: Column) -> Column:
-    """'null_body', 'invalid_json' or null for a usable body."""
-    return F.when(body.isNull(), F.lit("null_body")).when(~parsed_ok(parsed), F.lit("invalid_json"))
+    A generator hands ``j`` on. Spark then parses each body once, however many
+    columns and filters use its values; it would repeat a plain expression in each.
+    """
+    values = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    usable = F.filter(F.array(values), lambda j: j.isNotNull() & (j[CORRUPT].isNull() | is_json(F.col("body"))))
+    return rows.select(*keep, F.explode(usable).alias("j"))

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.calendar import day_name, weekend_flag
 from turnstile.functions.numbers import whole_number
 from turnstile.functions.timeparse import iso_instant_to_utc
-from turnstile.sources.payloads import SCHEDULE, body_problem, parse, parsed_ok
-
-
-def parse_schedule_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed body in ``j`` and a ``problem`` label for unusable ones."""
-    j = parse(F.col("body"), SCHEDULE)
-    return pages.select("page_id", "fetched_at", "body", j.alias("j")).withColumn(
-        "problem", body_problem(F.col("body"), F.col("j"))
-    )
+from turnstile.sources.payloads import SCHEDULE, parsed
 
 
 def flatten_schedule(pages: DataFrame) -> DataFrame:
@@ -25,8 +17,7 @@ def flatten_schedule(pages: DataFrame) -> DataFrame:
     Two ``posexplode`` generators keep the arrival order of dates and games,
     which later decides ties between entries of the same page.
     """
-    parsed = parse_schedule_pages(pages).filter(parsed_ok(F.col("j")))
-    dates = parsed.select(
+    dates = parsed(pages, SCHEDULE, "page_id", "fetched_at").select(
         "page_id", "fetched_at", F.posexplode("j.dates").alias("date_pos", "d")
     )
     games = dates.select(
@@ -48,13 +39,6 @@ def flatten_schedule(pages: DataFrame) -> DataFrame:
     )
 
 
-def bad_page_count(pages: DataFrame) -> DataFrame:
-    """One row: number of pages whose body is null or does not parse."""
-    return parse_schedule_pages(pages).agg(
-        F.count_if(F.col("problem").isNotNull()).alias("bad_schedule_pages")
-    )
-
-
 def utc_game_times(flat: DataFrame) -> DataFrame:
     """One row per distinct non-null start text with its UTC instant, date and day."""
     texts = flat.select("game_date_text").filter(F.col("game_date_text").isNotNull()).distinct()

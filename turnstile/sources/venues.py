@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.numbers import finite_double, whole_number
-from turnstile.sources.payloads import VENUES, parse, parsed_ok
+from turnstile.sources.payloads import VENUES, parsed
 
 VENUE_ATTRIBUTES = ("venue_name", "city", "state", "latitude", "longitude")
 
 
 def venue_entries(pages: DataFrame) -> DataFrame:
     """Catalog entries with an id, typed, with their (fetched_at, page_id, pos) order."""
-    j = parse(F.col("body"), VENUES)
-    entries = (
-        pages.select("page_id", "fetched_at", j.alias("j"))
-        .filter(parsed_ok(F.col("j")))
-        .select("page_id", "fetched_at", F.posexplode("j.venues").alias("pos", "v"))
+    entries = parsed(pages, VENUES, "page_id", "fetched_at").select(
+        "page_id", "fetched_at", F.posexplode("j.venues").alias("pos", "v")
     )
     loc = F.col("v.location")
     state = F.when(F.coalesce(loc["state"], F.lit("")) != "", loc["state"]).otherwise(

@@ -6,52 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.numbers import celsius_to_whole_fahrenheit, finite_double, half_even_int
-from turnstile.sources.payloads import WEATHER, body_problem, parse, parsed_ok
+from turnstile.sources.payloads import WEATHER, parsed
 
 SERIES = ("time", "temperature_2m", "precipitation", "windspeed_10m")
 
 
-def weather_problem(body, j):
-    """'null_body', 'invalid_json', 'error_response' or null for a usable body."""
-    return F.coalesce(
-        body_problem(body, j),
-        F.when(F.lower(j["error"]) == "true", F.lit("error_response")),
-    )
-
-
-def weather_problems(responses: DataFrame) -> DataFrame:
-    """response_id, body and problem of every response row (copies included)."""
-    j = parse(F.col("body"), WEATHER)
-    return responses.select("response_id", "body", weather_problem(F.col("body"), j).alias("problem"))
-
-
-def parse_weather(responses: DataFrame) -> DataFrame:
-    """Responses reduced to keys, a ``problem`` label and the four hourly arrays.
+def usable_weather(responses: DataFrame) -> DataFrame:
+    """Responses with at least one hour, reduced to keys and the four hourly arrays.
 
     The body text is dropped right after parsing, so later shuffles move only
     the arrays.
     """
-    j = parse(F.col("body"), WEATHER)
-    parsed = responses.select(
-        "response_id", "game_pk", "venue_id", "fetched_at", "body", j.alias("j")
-    )
-    problem = weather_problem(F.col("body"), F.col("j"))
-    n_times = F.coalesce(F.size(F.col("j.hourly.time")), F.lit(0))
-    return parsed.select(
-        "response_id",
-        "game_pk",
-        "venue_id",
-        "fetched_at",
-        problem.alias("problem"),
-        (problem.isNull() & parsed_ok(F.col("j")) & (n_times > 0)).alias("usable"),
-        *[F.col(f"j.hourly.{s}").alias(s) for s in SERIES],
+    failed = F.lower(F.coalesce("j.error", F.lit(""))) == "true"
+    return (
+        parsed(responses, WEATHER, "response_id", "game_pk", "venue_id", "fetched_at")
+        .filter(~failed & (F.size("j.hourly.time") > 0))
+        .select("response_id", "game_pk", "venue_id", "fetched_at", *[F.col(f"j.hourly.{s}").alias(s) for s in SERIES])
     )
 
 
 def unnest_hourly(responses: DataFrame) -> DataFrame:
     """One row per response and hour position; exact repeated responses count once."""
-    parsed = parse_weather(responses).filter("usable").dropDuplicates(["response_id"])
-    exploded = parsed.select(
+    once = usable_weather(responses).dropDuplicates(["response_id"])
+    exploded = once.select(
         "response_id",
         "game_pk",
         "venue_id",
