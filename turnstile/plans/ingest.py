@@ -32,25 +32,14 @@ GAME_COLUMNS = [
 ]
 
 
-def current_entries(flat: DataFrame) -> DataFrame:
-    """One valid schedule entry per game, keeping the arrival-order columns.
-
-    Entries without id (null or 0) or without a parseable start are dropped;
-    the newest entry by (fetched_at, page_id, date_pos, game_pos) wins, so a
-    later fetch moves a postponed game. Missing names get 'Unknown ...'.
-    """
-    valid = flat.filter(
+def valid_entries(flat: DataFrame) -> DataFrame:
+    """Schedule entries with an id (neither null nor 0) and a start that parses, with their arrival order."""
+    return flat.filter(
         F.col("game_pk").isNotNull() & (F.col("game_pk") != 0) & F.col("start_utc").isNotNull()
     ).select(
         F.col("game_pk").alias("game_id"),
         F.col("start_utc").alias("start_time"),
-        "home_team", "away_team", "venue_id", "venue_name", "status", *ENTRY_ORDER,
-    )
-    cur = latest_per_key(valid, "game_id", ENTRY_ORDER)
-    return cur.select(
-        "game_id",
-        "start_time",
-        F.to_date("start_time").alias("game_date"),
+        F.to_date("start_utc").alias("game_date"),
         F.coalesce("home_team", F.lit("Unknown Home")).alias("home_team"),
         F.coalesce("away_team", F.lit("Unknown Away")).alias("away_team"),
         "venue_id",
@@ -60,6 +49,15 @@ def current_entries(flat: DataFrame) -> DataFrame:
     )
 
 
+def current_entries(flat: DataFrame) -> DataFrame:
+    """One valid schedule entry per game, keeping the arrival-order columns.
+
+    The newest entry by (fetched_at, page_id, date_pos, game_pos) wins, so a
+    later fetch moves a postponed game. Missing names get 'Unknown ...'.
+    """
+    return latest_per_key(valid_entries(flat), "game_id", ENTRY_ORDER)
+
+
 def clean_games(flat: DataFrame) -> DataFrame:
     return current_entries(flat).select(*CLEAN_COLUMNS)
 
@@ -141,28 +139,36 @@ def venue_enrich(entries: DataFrame, venues: DataFrame, overrides: DataFrame) ->
     )
 
 
+HOURLY = ["time", "temperature_2m", "precipitation", "windspeed_10m"]
+
+
+def reading_columns(hours: str = "") -> list:
+    """The reading nearest ``start_time`` (its position in ``_pos``) from hourly arrays, in whole units.
+
+    ``hours`` names a struct that holds the arrays, if they are no columns themselves.
+    """
+
+    def at(series: str):
+        return F.get(F.col(f"{hours}.{series}" if hours else series), F.col("_pos"))
+
+    return [
+        at("time").try_cast("timestamp_ntz").alias("reading_time"),
+        celsius_to_whole_fahrenheit(finite_double(at("temperature_2m"))).alias("temperature_f"),
+        half_even_int(finite_double(at("precipitation"))).alias("precipitation"),
+        half_even_int(finite_double(at("windspeed_10m"))).alias("wind_speed"),
+    ]
+
+
 def nearest_weather_rows(games: DataFrame, responses: DataFrame) -> DataFrame:
     """One candidate reading per usable response of a known game.
 
     Responses are joined to their game first, so each response is reduced to
     one reading inside its own row (array lambdas) before any per-game pick.
     """
-    usable = usable_weather(responses).select(
-        F.col("game_pk").alias("game_id"),
-        "response_id", "fetched_at", "time", "temperature_2m", "precipitation", "windspeed_10m",
-    )
-    g = games.select("game_id", "start_time")
-    pos = chosen_position(F.col("time"), F.col("start_time"))
-    reading = usable.join(g, "game_id").withColumn("_pos", pos).select(
-        "game_id",
-        "response_id",
-        "fetched_at",
-        F.get("time", F.col("_pos")).try_cast("timestamp_ntz").alias("reading_time"),
-        celsius_to_whole_fahrenheit(finite_double(F.get("temperature_2m", F.col("_pos")))).alias("temperature_f"),
-        half_even_int(finite_double(F.get("precipitation", F.col("_pos")))).alias("precipitation"),
-        half_even_int(finite_double(F.get("windspeed_10m", F.col("_pos")))).alias("wind_speed"),
-    )
-    return reading
+    usable = usable_weather(responses).select(F.col("game_pk").alias("game_id"), "response_id", "fetched_at", *HOURLY)
+    joined = usable.join(games.select("game_id", "start_time"), "game_id")
+    placed = joined.withColumn("_pos", chosen_position(F.col("time"), F.col("start_time")))
+    return placed.select("game_id", "response_id", "fetched_at", *reading_columns())
 
 
 def nearest_weather(games: DataFrame, responses: DataFrame) -> DataFrame:

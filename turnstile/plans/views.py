@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from turnstile.plans import features as feat
 from turnstile.plans.ingest import Ingest
+from turnstile.plans.star import star_games
+from turnstile.plans.warehouse import FEATURES, star_of
 from turnstile.session import new_run_dir, pin_utc
 from turnstile.sources import landing
+from turnstile.sources.snapshots import Snapshot, SnapshotStore
 
 HISTORY_COLUMNS = [
     "game_id", "game_date", "attendance", "home_team", "away_team", "venue_name", "city", "state",
@@ -31,6 +34,19 @@ class Loaded:
 
     games: DataFrame
     venues: DataFrame
+    stored_features: DataFrame | None = None
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, folder: str, stage: bool = False) -> "Loaded":
+        """The games of a stored warehouse, if ``folder`` is one, else of a landing folder."""
+        store = SnapshotStore(spark, folder)
+        return cls.from_warehouse(store.current()) if store.exists() else cls.from_landing(spark, folder, stage)
+
+    @classmethod
+    def from_warehouse(cls, state: Snapshot) -> "Loaded":
+        """The games of one state of the warehouse; no landing is read."""
+        star = star_of(state)
+        return cls(star_games(star), star.dim_venue, state.table(FEATURES))
 
     @classmethod
     def from_landing(cls, spark: SparkSession, folder: str, stage: bool = False) -> "Loaded":
@@ -49,6 +65,8 @@ class Loaded:
         return cls(ing.loaded, ing.venues.withColumn("indoor_flag", F.lit(None).cast("boolean")))
 
     def features(self, start=feat.DEFAULT_START, end=feat.DEFAULT_END) -> DataFrame:
+        if self.stored_features is not None:
+            return self.stored_features
         return feat.feature_table(self.games, start, end)
 
 
@@ -83,15 +101,19 @@ def forecast_view(forecasts: DataFrame, games: DataFrame, venues: DataFrame, fea
 
 
 def history(spark: SparkSession, folder: str, stage: bool = False) -> DataFrame:
-    """history_view over a landing folder (see ``Loaded.from_landing`` for ``stage``)."""
-    ld = Loaded.from_landing(spark, folder, stage)
+    """history_view over a warehouse or a landing folder (see ``Loaded.from_landing`` for ``stage``)."""
+    ld = Loaded.of_folder(spark, folder, stage)
     return history_view(ld.games, ld.venues, ld.features())
 
 
 def forecasts_in_view(spark: SparkSession, folder: str, stage: bool = False) -> DataFrame:
-    """forecast_view of the published table in a landing folder."""
-    ld = Loaded.from_landing(spark, folder, stage)
-    published = landing.read_table(spark, folder, landing.PUBLISHED_FORECASTS)
+    """forecast_view of the forecasts published in a warehouse or a landing folder."""
+    store = SnapshotStore(spark, folder)
+    if store.exists():
+        state = store.current()
+        ld, published = Loaded.from_warehouse(state), state.table(landing.PUBLISHED_FORECASTS)
+    else:
+        ld, published = Loaded.from_landing(spark, folder, stage), landing.read_table(spark, folder, landing.PUBLISHED_FORECASTS)
     return forecast_view(published, ld.games, ld.venues, ld.features())
 
 
