@@ -26,7 +26,7 @@ def vocabulary_file(name: str) -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces of at most 2048 tokens, each with its sequence and its place there."""
     docs = table(spark, folder, "documents")
-    pieces = packing.token_pieces(docs, "doc_id", "text", vocabulary_file("byte_bpe_50k.json"), SEQUENCE)
+    pieces = packing.token_pieces(docs, "doc_id", "text", vocabulary_file("byte_bpe_50k.tiktoken"), SEQUENCE)
     pieces = settle(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack(pieces, ["doc_id", "piece"], "length", SEQUENCE)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import base64
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -11,11 +11,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
-from turnstile.llm.chunks import ChunkIds
+from turnstile.llm.bytebpe import PIECES
 from turnstile.session import settle
 
 #: Rows numbered in one go; a group of equal lengths is spread over so many.
@@ -28,46 +29,39 @@ Pattern = tuple[tuple[int, int], ...]  # (length, copies) pairs that fit one seq
 
 
 @lru_cache(maxsize=1)
-def _chunk_ids(spec: str) -> ChunkIds:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.encode_special_tokens = True  # a text that spells one is ordinary text
-
-    def encode(chunks: Sequence[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
-
-    return ChunkIds(encode)
+def _encoding(content: bytes, pieces: str) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    return tiktoken.Encoding("byte-level", pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(
-    df: DataFrame, id_col: str, text_col: str, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
+    df: DataFrame, id_col: str, text_col: str, ranks_file: str, capacity: int = 2048, end_id: int = 0, pieces: str = PIECES.pattern
 ) -> DataFrame:
     """Token ids of every text and the end id after them, cut into pieces of at most ``capacity``.
 
     Returns (id, piece, start, length, ids): pieces count from 0, ``start`` is
     the number of the text's ids before the piece, ``ids`` holds little-endian
     32-bit ids. Only the first piece of a longer text may be shorter than
-    ``capacity``. A null or empty text is the end id alone.
+    ``capacity``. A null or empty text is the end id alone; a text that spells a
+    special token is ordinary text.
 
-    ``tokenizer_file`` is a byte-level vocabulary in JSON, read here once and
-    sent to the workers.
+    ``ranks_file`` lists the tokens of a byte-level vocabulary in base64 with
+    their merge ranks. It is read here once and sent to the workers. The pattern
+    ``pieces`` cuts a text into the strings that are encoded separately.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = df.sparkSession.sparkContext.broadcast(f.read())
+    with open(ranks_file, "rb") as f:
+        ranks = df.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
     rows = df.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").alias("text" if id_col != "text" else "body"))
     schema = StructType([rows.schema[0]]).add("piece", IntegerType())
     schema = schema.add("start", LongType()).add("length", LongType()).add("ids", BinaryType())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _chunk_ids(spec.value)
+        encoding = _encoding(ranks.value, pieces)
         for batch in batches:
             out, size = [], 0
-            for row, ids in enumerate(encoder.texts(t.as_py() for t in batch.column(1))):
-                ids += end
+            for row, text in enumerate(batch.column(1)):
+                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 out += [(row, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
@@ -171,7 +165,7 @@ def _rounded(counts: np.ndarray, slack: int) -> Counter[Pattern]:
     can be placed so, and the rest goes by best fit.
     """
     left, used = counts.copy(), Counter()
-    while (total := int(left.sum())) > 4 * len(left):
+    while total := int(left.sum()):
         amounts = {p: x for p, x in _amounts(left).items() if sum(n * k for n, k in p) >= len(left) - 1 - slack}
         for pattern, amount in sorted(amounts.items(), key=lambda x: -sum(n * k for n, k in x[0])):
             times = min(int(amount), *(int(left[n]) // k for n, k in pattern))
@@ -189,12 +183,15 @@ def plan(counts: np.ndarray) -> Counter[Pattern]:
     """Patterns, and how many sequences follow each, that place ``counts[n]`` pieces of each length n.
 
     The capacity is ``len(counts) - 1``. Where full sequences can be had, using
-    only those is best; otherwise looser patterns are needed. The better counts.
+    only those is best; otherwise looser patterns are needed. Best fit alone is
+    tried too, since rounding may cost more than the linear program gains. The
+    plan with the fewest sequences counts.
     """
     left = counts.astype(np.int64)
     full = Counter({((len(left) - 1, 1),): int(left[-1])})  # full pieces have a sequence each
     left[-1] = 0
-    best = min((_rounded(left, slack) for slack in (0, len(left))), key=lambda used: sum(used.values()))
+    plans = [_rounded(left, 0), _rounded(left, len(left)), _best_fit(left)]
+    best = min(plans, key=lambda used: sum(used.values()))
     return +(full + best)
 
 
@@ -209,10 +206,10 @@ def pack(df: DataFrame, keys: Sequence[str], length_col: str, capacity: int) ->
     Rows of one length are numbered in many buckets at once, and each looks up
     its number in the plan, whose size depends on ``capacity`` alone.
     """
-    fits = F.col(length_col).between(1, capacity)
-    rows = df.count()
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(max(1, rows // ROWS_A_BUCKET))).alias("_bucket")
-    marked = df.select("*", F.when(fits, F.col(length_col)).cast("int").alias("_length"), bucket)
+    length = F.col(f"`{length_col}`")
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(max(1, df.count() // ROWS_A_BUCKET))).alias("_bucket")
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row")
+    marked = df.select(row, F.when(length.between(1, capacity), length).cast("int").alias("_length"), bucket)
     counts = settle(marked.groupBy("_length", "_bucket").agg(F.count(F.lit(1)).alias("_n")), "length-counts")
     earlier = Window.partitionBy("_length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
@@ -242,10 +239,10 @@ def pack(df: DataFrame, keys: Sequence[str], length_col: str, capacity: int) ->
         out = pd.DataFrame({"sequence_id": sequence[at] + k // copies[at], "offset": offset[at] + k % copies[at] * n})
         return out.astype("Int64").where(pd.Series(here), pd.NA)
 
-    rank = F.row_number().over(Window.partitionBy("_length", "_bucket").orderBy(*keys)) - 1
+    rank = F.row_number().over(Window.partitionBy("_length", "_bucket").orderBy(*[F.col("_row")[k] for k in keys])) - 1
     return (
         marked.join(starts, F.col("_length").eqNullSafe(F.col("_l")) & (F.col("_bucket") == F.col("_b")))
         .withColumn("_rank", F.col("_before") + rank)
         .withColumn("_place", place("_length", "_rank"))
-        .select(*[F.col(f"`{c}`") for c in df.columns if c not in ("sequence_id", "offset")], "_place.*")
+        .select(*[F.col("_row")[c].alias(c) for c in df.columns if c not in ("sequence_id", "offset")], "_place.*")
     )
