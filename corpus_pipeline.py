@@ -54,7 +54,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize what is left and place it in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.vocabulary_file("byte_bpe_50k.json"), jobs.SEQUENCE)
+    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.vocabulary_file("byte_bpe_50k.tiktoken"), jobs.SEQUENCE)
     return packing.pack(settle(pieces.drop("ids"), "pieces"), ["doc_id", "piece"], "length", jobs.SEQUENCE)
 
 
