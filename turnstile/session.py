@@ -68,4 +68,14 @@ def settle(df: DataFrame, label: str = "step") -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._settled_at = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables from :func:`settle` that no later step reads any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        place = context._jvm.org.apache.hadoop.fs.Path(table._settled_at)
+        place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
