@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -12,18 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.seeds import batched, doc_id, documents, repeated, slide_least
-from turnstile.session import settle
+from turnstile.session import release, settle
 
 SHINGLE = 5
 PLACE_BITS = 22
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
 SCATTER = 0x2C1B3D  # odd: places are scattered one to one, so that equal shingles have no order of their own
-#: Pairs of hash functions; a passage is a candidate if both hashes of any pair agree.
-PAIRS = 3
+#: Hash functions; a passage is a candidate if any two of them agree.
+FUNCTIONS = 4
 #: Shingles signed in one go; with the stretch that overlaps the next ones they must have places of their own.
 PART = 1 << 21
 BATCH = 1 << 20
 REMEMBERED = 500_000
+#: Different surroundings of one seed that are compared in one task.
+TOGETHER = 4096
 
 
 class WordHashes(dict):
@@ -84,6 +87,7 @@ class CompactWindows:
             within = (low <= centre) & (centre <= high)
             long = np.minimum(high, other.high[node]) - np.maximum(low, other.low[node]) + 1 >= width
             holds = (other.low[node] <= self.centre[own]) & (self.centre[own] <= other.high[node])
+            holds &= np.abs(self.centre[own] - centre) < width  # else only longer stretches have both
             mine.append(own[within & long & holds])
             theirs.append(node[within & long & holds])
             spent = ~within & (other.low[node] <= low) & (high <= other.high[node])
@@ -97,14 +101,14 @@ def _signed(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(seed, at) of the stretches of one part, which begins and ends with a break."""
     scattered = np.arange(len(hashes), dtype=np.uint64) * np.uint64(SCATTER) & PLACES
     out = []
-    for pair in range(PAIRS):
-        trees = []
-        for k in (2 * pair + 1, 2 * pair + 2):
-            mixed = (hashes ^ np.uint64(k * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xFF51AFD7ED558CCD)
-            mixed = (mixed ^ mixed >> np.uint64(33)) | np.uint64(1 << PLACE_BITS)
-            trees.append(CompactWindows(np.where(hashes == 0, 0, mixed & ~PLACES) | scattered, width))
-        mine, theirs = trees[0].joined(trees[1], width)
-        a, b = trees[0].centre[mine], trees[1].centre[theirs]
+    trees = []
+    for k in range(1, FUNCTIONS + 1):
+        mixed = (hashes ^ np.uint64(k * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xFF51AFD7ED558CCD)
+        mixed = (mixed ^ mixed >> np.uint64(33)) | np.uint64(1 << PLACE_BITS)
+        trees.append(CompactWindows(np.where(hashes == 0, 0, mixed & ~PLACES) | scattered, width))
+    for pair, (one, two) in enumerate(combinations(trees, 2)):
+        mine, theirs = one.joined(two, width)
+        a, b = one.centre[mine], two.centre[theirs]
         seed = (hashes[a] * np.uint64(3) ^ hashes[b]) * np.uint64(0xC4CEB9FE1A85EC53) + np.uint64(pair)
         out.append((seed.view(np.int64), np.minimum(a, b)))
     return tuple(map(np.concatenate, zip(*out)))
@@ -206,10 +210,12 @@ def near_duplicate_passages(
     within one document are no result, nor are rows equal in id. Null ids come
     first.
 
-    Candidates agree in two minimum hashes. All occurrences are held against the
-    first one. Where that leaves stretches without a match, they are held against
-    the others too, each distinct surrounding once; stretches with too many
-    shingles of their own drop out before.
+    Candidates agree in two of four minimum hashes. An exact repeat always does;
+    a passage of the least length at a similarity of just 0.8 fails to in 2.7 of
+    100 cases, a longer or more similar one in far fewer. All occurrences are held
+    against the first one. Where that leaves stretches without a match, they are
+    held against the others too, each distinct surrounding once; stretches with
+    too many shingles of their own drop out before.
     """
     width = least_words - SHINGLE + 1
     docs = documents(df, id_col, text_col)
@@ -222,7 +228,7 @@ def near_duplicate_passages(
                 rows = before + text
                 yield pd.DataFrame({"seed": seed, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "at": at})
 
-    places = settle(repeated(docs.mapInPandas(sign, "seed long, doc long, body int, at int"), "signatures"), "shared-signatures")
+    places = repeated(docs.mapInPandas(sign, "seed long, doc long, body int, at int"), "signatures")
     firsts = settle(places.groupBy("seed").agg(F.min(F.struct("doc", "body", "at")).alias("first")), "first-signatures")
     met = places.join(firsts, "seed").where("doc != first.doc").select(
         "doc", "body", "at", F.col("first.doc").alias("source"), F.col("first.body").alias("source_body"), F.col("first.at").alias("other")
@@ -233,41 +239,87 @@ def near_duplicate_passages(
 
 
 def _met_later(docs: DataFrame, places: DataFrame, found: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Further pairs of ``places`` for the stretches that ``found`` does not cover, as :func:`_compared` takes them."""
+    """Further pairs of ``places`` for the stretches that ``found`` does not cover, as :func:`_compared` takes them.
+
+    Occurrences with equal surroundings are told by a hash: each is held against
+    the first such one alone, and only that one against other surroundings.
+    """
     others = places.groupBy("seed").agg(F.count_distinct("doc").alias("docs")).where("docs > 2").select("seed")
     asked = places.join(others, "seed").groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "at")).alias("places"))
     known = found.groupBy("doc", "body").agg(F.collect_set(F.struct("first", "last")).alias("known"))
 
+    def around(text: str, hashes: WordHashes, spans) -> tuple[np.ndarray, np.ndarray]:
+        """A text's shingles with ``width`` zeros on both sides, and which stretches have no match yet."""
+        own = np.pad(hashes.shingles(text), width)
+        wanted = np.ones(len(own) - width + 1, bool)
+        for s in spans if spans is not None else ():
+            wanted[s["first"] + width : s["last"] + 2] = False
+        return own, wanted
+
+    @F.pandas_udf("array<struct<seed: long, at: int, kind: long, open: boolean>>")
+    def kinds(texts: pd.Series, places: pd.Series, known: pd.Series) -> pd.Series:
+        hashes, out = WordHashes(), []
+        for text, here, spans in zip(texts, places, known):
+            own, wanted = around(text, hashes, spans)
+            real = np.append(0, np.cumsum(own != 0))
+            wanted &= real[width:] - real[:-width] >= least_shared(width, similarity)
+            left = np.append(0, np.cumsum(wanted))
+            out.append([
+                {
+                    "seed": p["seed"], "at": p["at"], "open": bool(left[min(p["at"] + width + 2, len(wanted))] > left[p["at"]]),
+                    "kind": xxhash.xxh64_intdigest(own[p["at"] : p["at"] + 2 * width + 1].tobytes()) - 2**63,
+                }
+                for p in here
+            ])
+        return pd.Series(out)
+
+    texts = docs.join(settle(asked, "asked"), ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
+    each = settle(texts.select("doc", "body", F.explode(kinds("text", "places", "known")).alias("p")).select("doc", "body", "p.*"), "kinds")
+    first = settle(each.groupBy("seed", "kind").agg(F.min(F.struct("doc", "body", "at")).alias("first"), F.min(F.when(F.col("open"), F.col("doc"))).alias("open")), "first-kinds")
+    still = each.where("open").join(first.select("seed", "kind", "first"), ["seed", "kind"])
+    repeats = still.where("doc != first.doc").select(
+        "doc", "body", "at", F.col("first.doc").alias("source"), F.col("first.body").alias("source_body"), F.col("first.at").alias("other")
+    )
+    # Different surroundings of one seed meet only if the first occurrence of one still lacks a match.
+    lacking = (F.col("open") == F.col("first.doc")).cast("int")
+    unclear = first.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max(lacking).alias("lacking")).where("n > 1 and lacking = 1")
+    unclear = settle(unclear.select("seed", F.ceil(F.col("n") / TOGETHER).cast("int").alias("blocks")), "unclear-seeds")
+    lone = first.select("seed", "first.*").union(still.where("doc = first.doc").select("seed", "doc", "body", "at"))
+    wanted = lone.join(unclear, "seed").groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "at")).alias("places"))
+
     @F.pandas_udf("array<struct<seed: long, at: int, around: binary, wanted: binary>>")
     def surroundings(texts: pd.Series, places: pd.Series, known: pd.Series) -> pd.Series:
         hashes, out = WordHashes(), []
         for text, here, spans in zip(texts, places, known):
-            own = np.pad(hashes.shingles(text), width)
-            wanted = np.ones(len(own) - width + 1, bool)
-            for s in spans if spans is not None else ():
-                wanted[s["first"] + width : s["last"] + 2] = False
+            own, open_ = around(text, hashes, spans)
             out.append([
-                {"seed": p["seed"], "at": p["at"], "around": own[p["at"] : p["at"] + 2 * width + 1].tobytes(), "wanted": wanted[p["at"] : p["at"] + width + 2].tobytes()}
+                {"seed": p["seed"], "at": p["at"], "around": own[p["at"] : p["at"] + 2 * width + 1].tobytes(), "wanted": open_[p["at"] : p["at"] + width + 2].tobytes()}
                 for p in here
             ])
         return pd.Series(out)
 
-    rows = docs.join(asked, ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
-    rows = settle(rows.select("doc", "body", F.explode(surroundings("text", "places", "known")).alias("p")).select("doc", "body", "p.*"), "surroundings")
+    texts = docs.join(settle(wanted, "wanted"), ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
+    rows = settle(texts.select("doc", "body", F.explode(surroundings("text", "places", "known")).alias("p")).select("doc", "body", "p.*"), "surroundings")
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for group in batch["rows"]:
-                around = np.frombuffer(b"".join(r["around"] for r in group), np.uint64).reshape(len(group), -1)
-                wanted = np.frombuffer(b"".join(r["wanted"] for r in group), bool).reshape(len(group), -1)
+                near = np.frombuffer(b"".join(r["around"] for r in group), np.uint64).reshape(len(group), -1)
+                open_ = np.frombuffer(b"".join(r["wanted"] for r in group), bool).reshape(len(group), -1)
                 order = np.array([r["doc"] for r in group], np.int64)
-                for a, b in earlier_matches(order, around, wanted, width, least_shared(width, similarity)):
+                for a, b in earlier_matches(order, near, open_, width, least_shared(width, similarity)):
                     out.append([group[a][c] for c in ("doc", "body", "at")] + [group[b][c] for c in ("doc", "body", "at")])
             yield pd.DataFrame(out, columns=["doc", "body", "at", "source", "source_body", "other"])
 
-    groups = rows.groupBy("seed").agg(F.sort_array(F.collect_list(F.struct("doc", "body", "at", "around", "wanted"))).alias("rows"))
-    return settle(groups.select("rows").mapInPandas(pairs, "doc long, body int, at int, source long, source_body int, other int"), "later-matches")
+    # Very many surroundings are dealt into blocks, and every two blocks are compared in a task of their own.
+    block = F.pmod(F.xxhash64("doc", "at"), F.col("blocks")).alias("block")
+    dealt = rows.join(unclear, "seed").select("*", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
+    groups = dealt.groupBy("seed", F.least("block", "other"), F.greatest("block", "other")).agg(F.sort_array(F.collect_list(F.struct("doc", "body", "at", "around", "wanted"))).alias("rows"))
+    different = groups.select("rows").mapInPandas(pairs, "doc long, body int, at int, source long, source_body int, other int")
+    met = settle(repeats.union(different).distinct(), "later-matches")
+    release(each, first, rows, unclear)
+    return met
 
 
 def _compared(docs: DataFrame, met: DataFrame, width: int, similarity: float) -> DataFrame:

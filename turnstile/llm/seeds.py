@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.session import settle
+from turnstile.session import release, settle
 
 
 def slide_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -48,7 +48,9 @@ def doc_id(doc: Column | str = "doc") -> Column:
 
 
 def repeated(seeds: DataFrame, label: str) -> DataFrame:
-    """The rows of ``seeds`` whose ``seed`` occurs in more than one row."""
+    """The rows of ``seeds`` whose ``seed`` occurs in more than one row, written."""
     seeds = settle(seeds, label)
     many = settle(seeds.groupBy("seed").count().where("count > 1").select("seed"), f"{label}-repeated")
-    return seeds.join(many, "seed")
+    found = settle(seeds.join(many, "seed"), f"repeated-{label}")
+    release(seeds, many)
+    return found

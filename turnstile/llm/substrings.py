@@ -200,7 +200,7 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 yield pd.DataFrame({"seed": seed, "around": around, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "low": low, "size": size})
 
     places = docs.mapInPandas(seeds, "seed long, around long, doc long, body int, low int, size int")
-    places = settle(repeated(places, "seeds"), "repeated-seeds")
+    places = repeated(places, "seeds")
     once = settle(
         places.groupBy("seed", "around").agg(F.min(F.struct("doc", "low", "body", "size")).alias("first"), F.count(F.lit(1)).alias("n")),
         "surroundings",
