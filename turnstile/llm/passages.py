@@ -234,6 +234,7 @@ def near_duplicate_passages(
         "doc", "body", "at", F.col("first.doc").alias("source"), F.col("first.body").alias("source_body"), F.col("first.at").alias("other")
     )
     found = _compared(docs, met, width, similarity)
+    release(firsts)
     rest = _compared(docs, _met_later(docs, places, found, width, similarity), width, similarity)
     return found.union(rest).select(doc_id().alias(id_col), "start", "end", doc_id("source").alias("source_id")).distinct()
 
@@ -273,7 +274,9 @@ def _met_later(docs: DataFrame, places: DataFrame, found: DataFrame, width: int,
             ])
         return pd.Series(out)
 
-    texts = docs.join(settle(asked, "asked"), ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
+    asked = settle(asked, "asked")
+    release(places)
+    texts = docs.join(asked, ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
     each = settle(texts.select("doc", "body", F.explode(kinds("text", "places", "known")).alias("p")).select("doc", "body", "p.*"), "kinds")
     first = settle(each.groupBy("seed", "kind").agg(F.min(F.struct("doc", "body", "at")).alias("first"), F.min(F.when(F.col("open"), F.col("doc"))).alias("open")), "first-kinds")
     still = each.where("open").join(first.select("seed", "kind", "first"), ["seed", "kind"])
@@ -347,7 +350,8 @@ def _compared(docs: DataFrame, met: DataFrame, width: int, similarity: float) ->
     originals = docs.join(sources, ["doc", "body"]).dropDuplicates(["doc", "body"]).select(
         F.col("doc").alias("source"), F.col("body").alias("source_body"), F.explode(cut("text", "wanted")).alias("o")
     ).select("source", "source_body", "o.*")
-    asked = found.join(settle(originals, "originals"), ["source", "source_body", "c", "d"]).groupBy("doc", "body").agg(
+    originals = settle(originals, "originals")
+    asked = found.join(originals, ["source", "source_body", "c", "d"]).groupBy("doc", "body").agg(
         F.collect_list(F.struct("a", "b", "source", "other")).alias("asked")
     )
 
@@ -366,7 +370,9 @@ def _compared(docs: DataFrame, met: DataFrame, width: int, similarity: float) ->
         return pd.Series(out)
 
     verified = docs.join(asked, ["doc", "body"]).select("doc", "body", F.explode(verify("text", "asked")).alias("p"))
-    return settle(verified.select("doc", "body", "p.*"), "passages-found")
+    passages = settle(verified.select("doc", "body", "p.*"), "passages-found")
+    release(found, originals)
+    return passages
 
 
 def without_passages(df: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
