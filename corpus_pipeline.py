@@ -53,9 +53,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and place it in sequences of 2048 tokens."""
+    """Tokenize what is left and place it in sequences of 2048 tokens.
+
+    Each row is a piece of a text with its token ids (little-endian, 32 bits
+    each), its sequence and its place there. A null or empty text is the end
+    token alone.
+    """
     pieces = packing.token_pieces(docs, "doc_id", "text", jobs.vocabulary_file("byte_bpe_50k.tiktoken"), jobs.SEQUENCE)
-    return packing.pack(settle(pieces.drop("ids"), "pieces"), ["doc_id", "piece"], "length", jobs.SEQUENCE)
+    return packing.pack(settle(pieces, "pieces"), ["doc_id", "piece"], "length", jobs.SEQUENCE)
 
 
 STAGES = [
