@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +58,8 @@ def imputer_stage(train: DataFrame) -> tuple[SQLTransformer, list[str]]:
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__"), numeric
 
 
-def preprocessing(train: DataFrame) -> tuple[Pipeline, int]:
-    """Fill, index, encode and assemble stages, and the number of numeric inputs kept."""
+def preprocessing(train: DataFrame) -> tuple[Pipeline, list[str]]:
+    """Fill, index, encode and assemble stages, and the numeric inputs kept: those with a training value."""
     imputer, numeric = imputer_stage(train)
     indexer = StringIndexer(
         inputCols=[f"{c}__in" for c in CATEGORICAL],
@@ -77,7 +77,7 @@ def preprocessing(train: DataFrame) -> tuple[Pipeline, int]:
     assembler = VectorAssembler(
         inputCols=[f"{c}__in" for c in numeric] + [f"{c}__vec" for c in CATEGORICAL], outputCol="features"
     )
-    return Pipeline(stages=[imputer, indexer, encoder, assembler]), len(numeric)
+    return Pipeline(stages=[imputer, indexer, encoder, assembler]), numeric
 
 
 def build_pipeline(train: DataFrame, max_depth: int = MAX_DEPTH, n_trees: int = N_TREES) -> Pipeline:
@@ -95,8 +95,27 @@ def build_pipeline(train: DataFrame, max_depth: int = MAX_DEPTH, n_trees: int =
         maxMemoryInMB=MEMORY_MB,
         cacheNodeIds=True,
     )
-    label = SQLTransformer(statement=f"SELECT *, CAST(`{LABEL}` AS DOUBLE) AS label FROM __THIS__")
-    return Pipeline(stages=pre.getStages() + [label, forest])
+    return Pipeline(stages=pre.getStages() + [_label(), forest])
+
+
+def _label() -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, CAST(`{LABEL}` AS DOUBLE) AS label FROM __THIS__")
+
+
+def fit_ridge(train: DataFrame, alpha: float = 1.0) -> PipelineModel:
+    """Ridge regression on the forest's inputs, in their own units.
+
+    It minimises the sum of squared errors plus ``alpha`` times the sum of the
+    squared weights; the intercept is free. MLlib divides the errors' sum by the
+    number of rows, and the penalty by the labels' deviation, hence ``regParam``.
+    """
+    pre, _ = preprocessing(train)
+    rows, spread = train.agg(F.count(LABEL), F.coalesce(F.stddev_samp(LABEL), F.lit(0.0))).first()
+    ridge = LinearRegression(
+        featuresCol="features", labelCol="label", predictionCol="pred_attendance",
+        regParam=alpha / max(1, rows) * spread, elasticNetParam=0.0, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-12,
+    )
+    return Pipeline(stages=pre.getStages() + [_label(), ridge]).fit(train)
 
 
 def fit(train: DataFrame, **params) -> PipelineModel:
@@ -118,19 +137,16 @@ def category_table(train: DataFrame) -> DataFrame:
     return pairs.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
 
 
-def assembled(prep_model: PipelineModel, df: DataFrame, n_numeric: int) -> DataFrame:
-    """numeric inputs and the indices of active indicators of each row."""
+def assembled(prep_model: PipelineModel, df: DataFrame, kept: list[str]) -> DataFrame:
+    """All numeric inputs (null where training had no value) and the indices of active indicators, which follow them."""
     prep = prep_model.transform(df)
     arr = vector_to_array(F.col("features"))
+    first = len(kept)
     active = F.filter(
-        F.transform(arr, lambda x, i: F.when((i >= n_numeric) & (x != 0), i)), lambda x: x.isNotNull()
-    )
-    return prep.select(
-        "game_id",
-        "split",
-        F.slice(arr, 1, n_numeric).alias("numeric"),
-        active.cast("array<int>").alias("active"),
+        F.transform(arr, lambda x, i: F.when((i >= first) & (x != 0), i + (len(NUMERIC) - first))), lambda x: x.isNotNull()
     )
+    numeric = F.array(*[arr[kept.index(c)] if c in kept else F.lit(None).cast("double") for c in NUMERIC])
+    return prep.select("game_id", "split", numeric.alias("numeric"), active.cast("array<int>").alias("active"))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ is kept for inspection.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+import logging
+from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +19,21 @@ from pyspark.sql import functions as F
 from turnstile.plans import evaluate as ev
 from turnstile.plans import features as feat
 from turnstile.plans import model as mdl
-from turnstile.plans.split import chronological_split
+from turnstile.plans.split import MIN_ROWS, TooFewRows, chronological_split
 from turnstile.plans.star import load_star, star_games
 from turnstile.session import new_run_dir, path_exists, pin_utc
 from turnstile.sources import landing
 from turnstile.sources.sinks import versions, write_csv, write_parquet
 
 FOREST_NAME = "random_forest"
+log = logging.getLogger(__name__)
 
 
 class ForecastRun:
     """One run of the chain over a landing folder; each stage is computed once."""
 
+    name = FOREST_NAME
+
     def __init__(
         self,
         spark: SparkSession,
@@ -70,21 +74,24 @@ class ForecastRun:
 
     @cached_property
     def model_path(self) -> str:
-        return f"{self.out}/models/{FOREST_NAME}"
+        return f"{self.out}/models/{self.name}"
 
     @cached_property
     def model(self) -> PipelineModel:
         """Fitted on the training part only; preprocessing and forest are saved together."""
-        fitted = mdl.fit(self.train.persist())
+        fitted = self.fit(self.train.persist())
         fitted.write().save(self.model_path)
         return PipelineModel.load(self.model_path)
 
+    def fit(self, train: DataFrame) -> PipelineModel:
+        return mdl.fit(train)
+
     @cached_property
     def scored(self) -> DataFrame:
         """Validation and test rows with predictions (written)."""
         holdout = self.splits.filter(F.col("split").isin("valid", "test"))
         preds = mdl.score(self.model, holdout).select(*ev.CONTEXT, "split", "pred_attendance")
-        return write_parquet(preds, f"{self.out}/predictions/{FOREST_NAME}")
+        return write_parquet(preds, f"{self.out}/predictions/{self.name}")
 
     @cached_property
     def train_metrics(self) -> DataFrame:
@@ -94,19 +101,19 @@ class ForecastRun:
     @cached_property
     def residuals(self) -> DataFrame:
         valid = self.scored.filter(F.col("split") == "valid")
-        return write_parquet(ev.residuals(valid), f"{self.out}/residuals/{FOREST_NAME}")
+        return write_parquet(ev.residuals(valid), f"{self.out}/residuals/{self.name}")
 
     @cached_property
     def test_intervals(self) -> DataFrame:
         """Test predictions with 95% intervals from the validation residuals (written)."""
         q95 = self.residuals.agg(F.max("q95")).scalar()
         test = self.scored.filter(F.col("split") == "test").drop("split")
-        write_parquet(test, f"{self.out}/test_predictions/{FOREST_NAME}")
-        return write_parquet(ev.with_intervals(test, q95), f"{self.out}/test_intervals/{FOREST_NAME}")
+        write_parquet(test, f"{self.out}/test_predictions/{self.name}")
+        return write_parquet(ev.with_intervals(test, q95), f"{self.out}/test_intervals/{self.name}")
 
     @cached_property
     def comparison(self) -> DataFrame:
-        table = ev.model_comparison({FOREST_NAME: self.scored})
+        table = ev.model_comparison({self.name: self.scored})
         write_csv(table, f"{self.out}/model_comparison")
         return write_parquet(table, f"{self.out}/model_comparison_table")
 
@@ -121,6 +128,19 @@ class ForecastRun:
         return publish_version(table or f"{self.out}/published_forecasts", rows, current)
 
 
+class RidgeRun(ForecastRun):
+    """The chain with a ridge regression in the forest's place."""
+
+    name = "ridge"
+
+    def __init__(self, spark: SparkSession, folder: str, alpha: float = 1.0, **options):
+        super().__init__(spark, folder, **options)
+        self.alpha = alpha
+
+    def fit(self, train: DataFrame) -> PipelineModel:
+        return mdl.fit_ridge(train, self.alpha)
+
+
 def publish_version(table: str, rows: DataFrame, first: DataFrame) -> DataFrame:
     """Write the next version of a forecast table: its newest one (``first`` if none) with ``rows`` put in by key.
 
@@ -156,8 +176,8 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     run = ForecastRun(spark, folder)
-    pre, n_numeric = mdl.preprocessing(run.train)
-    return mdl.assembled(pre.fit(run.train), run.splits, n_numeric)
+    pre, kept = mdl.preprocessing(run.train)
+    return mdl.assembled(pre.fit(run.train), run.splits, kept)
 
 
 def train_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +186,43 @@ def train_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
     return run.scored.select("game_id", "split", "attendance", "pred_attendance")
 
 
+def train_ridge_model(spark: SparkSession, folder: str, alpha: float = 1.0, out: str | None = None) -> DataFrame:
+    """Fit and save the ridge regression, write its validation and test metrics, and return its predictions there."""
+    run = RidgeRun(spark, folder, alpha, out=out)
+    write_parquet(ev.metrics(run.scored), f"{run.out}/metrics/{run.name}")
+    return run.scored.select("game_id", "split", "attendance", "pred_attendance")
+
+
+def monthly_backtest(features: DataFrame, out: str, fit=mdl.fit) -> DataFrame:
+    """Predictions for every month from a model fitted on all earlier games (written, with metrics per month).
+
+    Months with fewer than 30 earlier games are left out. Each month's model is
+    fitted by Spark in turn; there is one for each calendar month.
+    """
+    month = F.trunc("game_date", "month")
+    rows = features.where("attendance is not null").withColumn("fold_month", month)
+    parts = []
+    for fold in [r[0] for r in rows.select("fold_month").distinct().orderBy("fold_month").collect()]:
+        train = rows.where(F.col("game_date") < F.lit(fold)).drop("fold_month").persist()
+        n, mean = train.agg(F.count("*"), F.avg("attendance")).first()
+        if n >= MIN_ROWS:
+            scored = mdl.score(fit(train), rows.where(F.col("fold_month") == F.lit(fold)))
+            found = scored.select("game_id", "fold_month", F.lit(n).cast("long").alias("train_games"), "attendance", F.lit(mean).alias("baseline_attendance"), "pred_attendance")
+            parts.append(write_parquet(found, f"{out}/backtest/{fold:%Y-%m}"))
+        train.unpersist()
+    if not parts:
+        raise TooFewRows(f"no month has {MIN_ROWS} earlier games")
+    folds = reduce(DataFrame.unionByName, parts)
+    write_parquet(folds.groupBy("fold_month").agg(*ev.accuracy_aggs("attendance", "pred_attendance")), f"{out}/metrics/backtest")
+    return folds
+
+
+def backtest_attendance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit the forest before every month and predict that month's games."""
+    run = ForecastRun(spark, folder)
+    return monthly_backtest(run.features, run.out)
+
+
 def score_saved_model(spark: SparkSession, folder: str, locations: dict[str, str] | None = None) -> DataFrame:
     """Reload saved models by name and score every feature row; a missing model is skipped, an unreadable one raises."""
     run = ForecastRun(spark, folder)
@@ -175,6 +232,7 @@ def score_saved_model(spark: SparkSession, folder: str, locations: dict[str, str
     parts = []
     for name, path in locations.items():
         if not path_exists(spark, path):
+            log.warning("model %s is missing at %s and is skipped", name, path)
             continue
         model = PipelineModel.load(path)
         parts.append(
