@@ -1,5 +1,10 @@
 """Stages of the corpus pipeline on small tables with missing labels and missing or repeated ids."""
 
+import base64
+import os
+
+import numpy as np
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,3 +37,20 @@ def test_passages_go_from_their_own_text_only(spark):
     assert sum(r.text == text("b", 200) for r in left) == 1
     assert sum(shared in r.text for r in left) == 1 and sum(text("c") in r.text for r in left) == 1
     assert all(r.n_chars == len(r.text) for r in left)
+
+
+def test_texts_can_be_rebuilt_from_the_packed_pieces(spark, tmp_path):
+    """The whole pipeline on texts that no stage removes, one of them longer than a sequence; an empty table gives none."""
+    rows = [(1, text("a", 3000)), (2, text("b")), (3, "short words, two lines\n\nof text é")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        token = {int(rank): base64.b64decode(t) for t, rank in map(bytes.split, f)}
+    found = {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "piece").collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length and r.offset + r.length <= 2048
+        found.setdefault(r.doc_id, []).extend(ids)
+    assert all(ids[-1] == 0 for ids in found.values())
+    assert {k: b"".join(map(token.get, ids[:-1])).decode() for k, ids in found.items()} == dict(rows)
+    documents(spark, []).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
