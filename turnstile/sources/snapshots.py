@@ -97,11 +97,11 @@ class Change:
             self.next.files[name] = self._write(name, rows.withColumn("_part", _part(part_id)))
             return self.next.table(name)
         columns = rows.columns
-        touched = {r[0] for r in rows.select(_part(part_id)).distinct().collect()}  # a number for each part
+        touched = parts_of(rows, part_id)
         old = self.next.table(name, touched).select(*columns)
         same = old.select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"))
         fresh = rows.join(same, F.col(key) == F.col("_key"), "left").where(~F.struct(*columns).eqNullSafe(F.col("_old"))).select(*columns)
-        touched = {r[0] for r in fresh.select(_part(part_id)).distinct().collect()}
+        touched = parts_of(fresh, part_id)
         if touched:
             kept = self.next.table(name, touched).select(*columns).join(fresh.select(key), key, "left_anti").select(*columns)
             self.next.files[name] |= self._write(name, kept.unionByName(fresh).withColumn("_part", _part(part_id)))
@@ -120,3 +120,8 @@ class Change:
 
 def _part(column: str) -> Column:
     return F.floor(F.col(column) / IDS_A_PART).cast("long").alias("_part")
+
+
+def parts_of(rows: DataFrame, column: str) -> set[int]:
+    """The parts that ``rows`` belong to by their ids in ``column``: a number for each part."""
+    return {r[0] for r in rows.select(_part(column)).distinct().collect()}

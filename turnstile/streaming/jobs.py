@@ -1,95 +1,37 @@
-"""Streaming landings: schedule entries, game feeds and weather readings kept current per game."""
+"""Streaming jobs over a landing folder.
+
+Each takes the folder that keeps the stream's games and progress as ``root``.
+Called again with it, a job goes on where it stopped; without it, it starts anew.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from turnstile.plans.ingest import CLEAN_COLUMNS, ENTRY_ORDER, current_entries, nearest_weather_rows
-from turnstile.session import new_run_dir, pin_utc
-from turnstile.sources import landing
-from turnstile.sources.feeds import extract_game_feeds
-from turnstile.sources.quarantine import row_problems
-from turnstile.sources.schedule import flatten_schedule
-
-ENTRY_SCHEMA = (
-    "game_id bigint, start_time timestamp_ntz, game_date date, home_team string, away_team string, "
-    "venue_id bigint, venue_name string, status string, page_id bigint, fetched_at timestamp, "
-    "date_pos int, game_pos int"
-)
-FEED_SCHEMA = (
-    "game_pk bigint, feed_id bigint, fetched_at timestamp, status string, attendance int, "
-    "home_score int, away_score int"
-)
-READING_SCHEMA = (
-    "game_id bigint, response_id bigint, fetched_at timestamp, reading_time timestamp_ntz, "
-    "temperature_f int, precipitation int, wind_speed int"
-)
-
-
-def _quarantined(id_col: str, weather: bool = False):
-    def rows(batch: DataFrame) -> DataFrame:
-        return row_problems(batch, id_col, weather).filter(F.col("reason").isNotNull())
 
-    return rows
+from turnstile.session import new_run_dir
+from turnstile.sources.landing import GAME_FEEDS, SCHEDULE_PAGES, WEATHER_RESPONSES
+from turnstile.streaming.games import GameStream
 
 
-def streaming_schedule_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current schedule entry per game, kept by a stream over the schedule landing."""
-    from turnstile.streaming.upsert import run_keyed_upsert
+def _arrived(spark: SparkSession, folder: str, root: str | None, *tables: str) -> GameStream:
+    return GameStream(spark, folder, root or new_run_dir(spark, "stream"), tables).run()
 
-    pin_utc(spark)
-    state = run_keyed_upsert(
-        spark,
-        landing.stream_path(folder, landing.SCHEDULE_PAGES),
-        new_run_dir(spark, "stream-schedule"),
-        lambda b: current_entries(flatten_schedule(b)),
-        "game_id",
-        ENTRY_ORDER,
-        ENTRY_SCHEMA,
-        _quarantined("page_id"),
-    )
-    return state.select(*CLEAN_COLUMNS)
 
+def streaming_schedule_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current schedule entry of each game, from a stream of schedule pages."""
+    return _arrived(spark, folder, root, SCHEDULE_PAGES).entries()
 
-def streaming_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest feed values per game, kept by a stream over the feed landing."""
-    from turnstile.streaming.upsert import run_keyed_upsert
 
-    pin_utc(spark)
-    return run_keyed_upsert(
-        spark,
-        landing.stream_path(folder, landing.GAME_FEEDS),
-        new_run_dir(spark, "stream-feeds"),
-        lambda b: extract_game_feeds(b).select(*[c.split()[0] for c in FEED_SCHEMA.split(", ")]),
-        "game_pk",
-        ["fetched_at", "feed_id"],
-        FEED_SCHEMA,
-        _quarantined("feed_id"),
-    )
+def streaming_feed_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Latest feed values of each game, from a stream of feeds."""
+    return _arrived(spark, folder, root, GAME_FEEDS).feeds()
 
 
-def streaming_weather_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Chosen weather reading per game, kept by a stream over the weather landing.
+def streaming_weather_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Chosen weather reading of each game, from streams of weather responses and schedule pages."""
+    return _arrived(spark, folder, root, SCHEDULE_PAGES, WEATHER_RESPONSES).readings()
 
-    The schedule is read whole (a static side); each micro-batch's usable
-    responses are reduced to one reading per response before the keyed merge,
-    and redelivered copies produce identical candidates, so they count once.
-    """
-    from turnstile.streaming.upsert import run_keyed_upsert
 
-    pin_utc(spark)
-    games = current_entries(
-        flatten_schedule(landing.read_table(spark, folder, landing.SCHEDULE_PAGES))
-    ).select("game_id", "start_time")
-    state = run_keyed_upsert(
-        spark,
-        landing.stream_path(folder, landing.WEATHER_RESPONSES),
-        new_run_dir(spark, "stream-weather"),
-        lambda b: nearest_weather_rows(games, b),
-        "game_id",
-        ["fetched_at", "response_id"],
-        READING_SCHEMA,
-        _quarantined("response_id", weather=True),
-    )
-    return state.select("game_id", "response_id", "reading_time", "temperature_f", "precipitation", "wind_speed")
+def streaming_game_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Loaded games, kept current from streams of schedule pages, feeds and weather responses."""
+    return _arrived(spark, folder, root, SCHEDULE_PAGES, GAME_FEEDS, WEATHER_RESPONSES).loaded()
