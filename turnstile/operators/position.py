@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ID_BUCKETS = 256
@@ -56,3 +56,26 @@ def dense_ids(keys: DataFrame, key: str, start: F.Column | int, name: str) -> Da
         .withColumn(name, (start_col + F.col("_pos")).cast("bigint"))
         .drop("_bucket", "_pos")
     )
+
+
+def exact_quantile(rows: DataFrame, value: Column, q: float, name: str) -> DataFrame:
+    """One row: the linearly interpolated quantile ``q`` of all non-null values; null without any.
+
+    Values are first counted per whole number. Only those of the one or two whole
+    numbers that hold the wanted ranks are then ordered, so no task sees the rest.
+    """
+    whole = F.when(F.isnan("v"), F.lit(2**63 - 1)).otherwise(F.floor("v"))  # NaN comes last, as in Spark's order
+    values = rows.select(value.cast("double").alias("v")).where("v is not null").withColumn("whole", whole)
+    rank = F.lit(q) * (F.sum("n").over(Window.partitionBy()) - 1)
+    held = bucket_offsets(values, "whole").withColumn("rank", rank).where(
+        (F.col("offset") <= F.ceil("rank")) & (F.col("offset") + F.col("n") > F.floor("rank"))
+    )
+    near = values.join(F.broadcast(held.drop("n")), "whole").groupBy("v", "offset", "rank").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.col("offset") + F.sum("n").over(Window.partitionBy("offset").orderBy("v"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") <= position) & (position < F.col("upto")), F.col("v")))
+
+    ends = near.withColumn("upto", upto).agg(at(F.floor("rank")).alias("low"), at(F.ceil("rank")).alias("high"), F.max("rank").alias("rank"))
+    between = (F.ceil("rank") - F.col("rank")) * F.col("low") + (F.col("rank") - F.floor("rank")) * F.col("high")
+    return ends.select(F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between).alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.operators.merge import replace_by_key
+from turnstile.operators.position import exact_quantile
 from turnstile.plans.forecast_report import accuracy_aggs, coverage
 
 Q = 0.95
@@ -25,7 +26,7 @@ FORECAST_TABLE_COLUMNS = [
 def residual_q95(valid_scored: DataFrame) -> DataFrame:
     """One row: the exact, linearly interpolated 0.95 quantile of |attendance - prediction|."""
     e = F.abs(F.col("attendance") - F.col("pred_attendance"))
-    return valid_scored.agg(F.percentile(e, Q).alias("q95"))
+    return exact_quantile(valid_scored, e, Q, "q95")
 
 
 def residuals(valid_scored: DataFrame) -> DataFrame:

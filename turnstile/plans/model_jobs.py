@@ -21,6 +21,7 @@ from turnstile.plans import features as feat
 from turnstile.plans import model as mdl
 from turnstile.plans.split import MIN_ROWS, TooFewRows, chronological_split
 from turnstile.plans.star import load_star, star_games
+from turnstile.plans.weather_gaps import completed_weather, with_weather
 from turnstile.session import new_run_dir, path_exists, pin_utc
 from turnstile.sources import landing
 from turnstile.sources.sinks import versions, write_csv, write_parquet
@@ -42,11 +43,12 @@ class ForecastRun:
         start=feat.DEFAULT_START,
         end=feat.DEFAULT_END,
         run_ts: dt.datetime | None = None,
+        fill_weather: bool = False,
     ):
         pin_utc(spark)
         self.spark, self.folder = spark, folder
         self.out = out or new_run_dir(spark, "forecast")
-        self.start, self.end = start, end
+        self.start, self.end, self.fill_weather = start, end, fill_weather
         self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
     @cached_property
@@ -56,8 +58,15 @@ class ForecastRun:
 
     @cached_property
     def features(self) -> DataFrame:
-        """ml_features_attendance, fully refreshed for this run."""
-        table = feat.feature_table(star_games(self.star), self.start, self.end)
+        """ml_features_attendance, fully refreshed for this run.
+
+        With ``fill_weather``, weather that a game lacks comes from other landings.
+        """
+        games = star_games(self.star)
+        if self.fill_weather:
+            found = write_parquet(completed_weather(landing.Landing.read(self.spark, self.folder)), f"{self.out}/completed_weather")
+            games = with_weather(games, found)
+        table = feat.feature_table(games, self.start, self.end)
         return write_parquet(table, f"{self.out}/ml_features_attendance")
 
     @cached_property

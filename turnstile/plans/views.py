@@ -196,8 +196,18 @@ def forecast_view_job(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts_in_view(spark, folder)
 
 
-def view_filter_job(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    """The game history under the report filters (the keyword arguments of ``view_filter``)."""
-    return view_filter(history(spark, folder), **filters).select(
+def with_indoor_flags(hist: DataFrame, flags: DataFrame) -> DataFrame:
+    """The history with each game's own ``indoor_flag`` from ``flags``; unknown reads as false."""
+    own = flags.select("game_id", F.col("indoor_flag").alias("own"))
+    return hist.join(own, "game_id", "left").withColumn("indoor_flag", F.coalesce("own", F.lit(False))).select(*hist.columns)
+
+
+def view_filter_job(spark: SparkSession, folder: str, indoor_flags: DataFrame | None = None, **filters) -> DataFrame:
+    """The game history under the report filters (the keyword arguments of ``view_filter``).
+
+    ``indoor_flags`` is the table that ``rain_effect_by_roof`` writes; without it no game counts as indoor.
+    """
+    hist = history(spark, folder)
+    return view_filter(hist if indoor_flags is None else with_indoor_flags(hist, indoor_flags), **filters).select(
         "game_id", "game_date", "home_team", "weekend_flag", "indoor_flag", "temperature_f", "attendance"
     )

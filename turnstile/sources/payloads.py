@@ -55,6 +55,7 @@ GAME_FEED = _with_corrupt(
         gameData=_struct(
             status=_struct(detailedState=S),
             gameInfo=_struct(attendance=S, firstPitch=S, gameDurationMinutes=S),
+            weather=_struct(condition=S, temp=S, wind=S),
         ),
         liveData=_struct(linescore=_struct(teams=_struct(home=_side, away=_side))),
     )

@@ -27,8 +27,12 @@ def usable_weather(responses: DataFrame) -> DataFrame:
 
 def unnest_hourly(responses: DataFrame) -> DataFrame:
     """One row per response and hour position; exact repeated responses count once."""
-    once = usable_weather(responses).dropDuplicates(["response_id"])
-    exploded = once.select(
+    return hourly_readings(usable_weather(responses).dropDuplicates(["response_id"]))
+
+
+def hourly_readings(usable: DataFrame) -> DataFrame:
+    """One row per hour position of each given response."""
+    exploded = usable.select(
         "response_id",
         "game_pk",
         "venue_id",
