@@ -42,6 +42,23 @@ def test_common_prefixes_on_random_bytes():
         assert len(set(names.values())) == len(names)
 
 
+def test_surroundings_that_share_a_string_are_compared():
+    """Around one seed, with common bytes on the left, on the right, on both sides, or too few."""
+    rng, least = np.random.default_rng(3), 30
+    seed = b"0123456789"
+    for _ in range(200):
+        rows = []
+        for _ in range(6):
+            left, right = (bytes(rng.choice([97, 98], int(n), p=[0.95, 0.05]).astype(np.uint8)) for n in rng.integers(0, 21, 2))
+            rows.append({"bytes": left + seed + right, "inside": len(left)})
+        kept = substrings.may_share(rows, least)
+        for i, a in enumerate(rows):
+            for b in rows[i + 1 :]:
+                strings = [{(r["inside"] - s, r["bytes"][s : s + least]) for s in range(len(r["bytes"]) - least + 1)} for r in (a, b)]
+                if strings[0] & strings[1]:
+                    assert any(r is a for r in kept) and any(r is b for r in kept)
+
+
 def test_lines_of_repeated_runs_go(spark):
     rows = [(1, "a\nb\n\nc\nd"), (2, "x\na\n b \nc\ny"), (3, None), (4, "a\nb"), (5, ""), (2, "x\na\n b \nc\ny"), (None, "q\nr\ns\nq\nr\ns")]
     got = lines.dedup_lines(docs(spark, rows).withColumnRenamed("start", "lines")).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,19 +21,25 @@ TOGETHER = 20_000
 SORTED_BYTES = 1 << 20
 
 
+def seed_bytes(least: int) -> int:
+    """Length of the grams that seeds are chosen from."""
+    return max(1, least // 3)
+
+
 def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
-    """Seeds of every ``least``-byte string of the texts: (text, seed, around, low, size).
+    """Seeds of every ``least``-byte string of the texts: (text, seed, around, low, size, inside).
 
     Each such string holds many grams; the one with the smallest hash, leftmost
     of equals, is its seed. Equal strings have equal seeds at the same place.
     The strings that share a seed cover ``size`` bytes from ``low`` on, whose
-    hash, with that of what lies left of the seed, is ``around``.
+    hash, with that of what lies left of the seed, is ``around``. The seed begins
+    ``inside`` bytes after ``low``.
     """
-    gram = max(1, least // 3)
+    gram = seed_bytes(least)
     data = np.frombuffer(b"".join(texts), np.uint8)
     edges = np.cumsum([0, *map(len, texts)])
     if len(data) < least:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     powers = np.full(len(data), BASE, np.uint64)
     powers[0] = 1
     inverse = np.full(len(data), pow(BASE, -1, 2**64), np.uint64)
@@ -49,12 +56,12 @@ def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(edges, starts, "right") - 1
     valid = np.flatnonzero(starts + least <= edges[text + 1])
     if not len(valid):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     new = np.flatnonzero(np.diff(chosen[valid], prepend=-1) | np.diff(text[valid], prepend=-1))
     low, high = valid[new], valid[np.append(new[1:], len(valid)) - 1]
     at, text = chosen[low], text[low]
     around = (sums[high + least] - sums[low]) * inverse[low] + (at - low).astype(np.uint64) * np.uint64(BASE)
-    return text, hashes[at].view(np.int64), around.view(np.int64), low - edges[text], high - low + least
+    return text, hashes[at].view(np.int64), around.view(np.int64), low - edges[text], high - low + least, at - low
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -138,18 +145,36 @@ def earlier_elsewhere(rows: pd.DataFrame, least: int) -> list[list[tuple[int, in
     return [_runs(np.flatnonzero(later[a:b])) for a, b in zip(edges, edges[1:])]
 
 
+def may_share(rows: list, least: int) -> list:
+    """Those of one seed's surroundings (with ``bytes`` and ``inside``) that can have a ``least``-byte string in common.
+
+    Such a string has the seed at the same place in both. What it holds beside the
+    seed lies at least half on one side, so the two agree there for that length.
+    """
+    gram = seed_bytes(least)
+    half = (least - gram + 1) // 2
+    sides = []
+    for r in rows:
+        text, at = r["bytes"], r["inside"]
+        left, right = bytes(text[max(0, at - half) : at]), bytes(text[at + gram : at + gram + half])
+        sides.append([(side, part) for side, part in enumerate((left, right)) if len(part) == half])
+    seen = Counter(key for keys in sides for key in keys)
+    return [r for r, keys in zip(rows, sides) if any(seen[key] > 1 for key in keys)]
+
+
 def _compare(shared: DataFrame, least: int) -> DataFrame:
     """What the first place of each surrounding holds that is older still: (seed, around, runs of starts).
 
-    ``shared`` has the surroundings (seed, around, doc, low, bytes) of seeds that
+    ``shared`` has the surroundings (seed, around, doc, low, inside, bytes) of seeds that
     have several, and their number ``others``.
     """
-    groups = shared.where(F.col("others") <= TOGETHER).groupBy("seed").agg(F.collect_list(F.struct("around", "doc", "low", "bytes")).alias("rows"))
+    groups = shared.where(F.col("others") <= TOGETHER).groupBy("seed").agg(F.collect_list(F.struct("around", "doc", "low", "inside", "bytes")).alias("rows"))
 
     def sort_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for seed, rows in zip(batch["seed"], batch["rows"]):
+            for seed, all_ in zip(batch["seed"], batch["rows"]):
+                rows = may_share(all_, least)
                 held += [(seed, r["around"], bytes(r["bytes"]), r["doc"], r["low"]) for r in rows]
                 size += sum(len(r["bytes"]) for r in rows)
                 if size > SORTED_BYTES:
@@ -188,29 +213,30 @@ def remove_repeated(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Only strings around seeds that occur twice can repeat. Equal surroundings of
     a seed are kept once, with their first place: the strings of all others are
-    repeats. Different surroundings are compared in suffix order.
+    repeats. Different surroundings that agree on one side of the seed are
+    compared in suffix order.
     """
     docs = documents(df, id_col, text_col)
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for before, texts in batched((t.encode() for t in batch["text"]), BATCH):
-                text, seed, around, low, size = anchors(texts, least)
+                text, seed, around, low, size, inside = anchors(texts, least)
                 rows = before + text
-                yield pd.DataFrame({"seed": seed, "around": around, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "low": low, "size": size})
+                yield pd.DataFrame({"seed": seed, "around": around, "doc": batch["doc"].to_numpy()[rows], "body": batch["body"].to_numpy()[rows], "low": low, "size": size, "inside": inside})
 
-    places = docs.mapInPandas(seeds, "seed long, around long, doc long, body int, low int, size int")
+    places = docs.mapInPandas(seeds, "seed long, around long, doc long, body int, low int, size int, inside int")
     places = repeated(places, "seeds")
     once = settle(
-        places.groupBy("seed", "around").agg(F.min(F.struct("doc", "low", "body", "size")).alias("first"), F.count(F.lit(1)).alias("n")),
+        places.groupBy("seed", "around").agg(F.min(F.struct("doc", "low", "body", "size", "inside")).alias("first"), F.count(F.lit(1)).alias("n")),
         "surroundings",
     )
     several = settle(once.groupBy("seed").agg(F.count(F.lit(1)).alias("others")).where("others > 1"), "seeds-to-compare")
     wanted = once.join(several, "seed").groupBy("first.doc", "first.body").agg(
-        F.collect_list(F.struct("seed", "around", "others", "first.low", "first.size")).alias("wanted")
+        F.collect_list(F.struct("seed", "around", "others", "first.low", "first.size", "first.inside")).alias("wanted")
     )
     utf8 = docs.select("doc", "body", F.encode("text", "UTF-8").alias("utf8"))
-    cut = F.transform("wanted", lambda w: F.struct(w["seed"], w["around"], w["others"], w["low"], F.substring(F.col("utf8"), w["low"] + 1, w["size"]).alias("bytes")))
+    cut = F.transform("wanted", lambda w: F.struct(w["seed"], w["around"], w["others"], w["low"], w["inside"], F.substring(F.col("utf8"), w["low"] + 1, w["size"]).alias("bytes")))
     shared = utf8.join(settle(wanted, "wanted"), ["doc", "body"]).select("doc", F.explode(cut).alias("w")).select("doc", "w.*")
     runs = settle(_compare(settle(shared, "bytes-to-compare"), least), "older-strings")
     firsts = once.join(runs, ["seed", "around"], "left").where("n > 1 or runs is not null").select("seed", "around", "first", "runs")
