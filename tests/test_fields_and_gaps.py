@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.position import exact_quantile
 from turnstile.plans import roofs, views, weather_gaps
+from turnstile.plans.model_jobs import ForecastRun
 
 START = "2024-05-03T19:10:00Z"
 
@@ -82,3 +83,10 @@ def test_quantiles_equal_sparks_own(spark):
             expected = rows.agg(F.percentile("v", q)).first()[0]
             found = exact_quantile(rows, F.col("v"), q, "q").first()[0]
             assert found == (expected if expected is None else pytest.approx(expected, rel=1e-12, nan_ok=True))
+
+
+def test_features_take_completed_weather(spark, sf0001):
+    known, filled = (ForecastRun(spark, sf0001, fill_weather=fill).features.select("game_id", "temperature_f") for fill in (False, True))
+    both = known.join(filled.withColumnRenamed("temperature_f", "filled"), "game_id").collect()
+    assert len(both) == known.count() == filled.count()
+    assert all(r.filled == r.temperature_f for r in both if r.temperature_f is not None)
