@@ -42,6 +42,12 @@ def test_a_single_game(spark):
     assert found == {"A": (1, 1, 1.6956, 0.5898), "B": (1, 0, 0.5898, 1.6956)}
 
 
+def test_a_strength_step_sends_no_teams_to_the_driver(spark):
+    pairs = spark.createDataFrame([(2025, "A", "B", 1, 1), (2025, "B", "A", 1, 0)], "season int, team string, opponent string, games long, wins long")
+    state = pairs.selectExpr("season", "team", "games", "wins", "0D x", "array(0D) xs", "array(0D) steps")
+    assert "Broadcast" not in strength._step(state, pairs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strengths_explain_all_wins(spark):
     """Leagues that never meet, an unbeaten team, two seasons, and games that don't count."""
     games = [("A", "B", 1, 0)] * 9 + [("B", "C", 1, 0), ("C", "B", 3, 0), ("A", "C", 5, 0), ("X", "Y", 0, 1), ("Y", "Z", 0, 1), ("Z", "X", 0, 1), ("A", "B", 2, 2), ("A", "A", 2, 1), ("A", "C", None, 1)]

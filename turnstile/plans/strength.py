@@ -36,15 +36,18 @@ def _limited(change: Column) -> Column:
 
 
 def _step(state: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each team's Newton step for its own strength, all others held; adds it and the strength to the team's history."""
+    """Each team's Newton step for its own strength, all others held; adds it and the strength to the team's history.
+
+    The joins are merge joins: a broadcast would bring all teams to the driver in every step.
+    """
     other = state.select("season", F.col("team").alias("opponent"), F.col("x").alias("y"))
-    met = pairs.join(other, ["season", "opponent"]).join(state.select("season", "team", "x"), ["season", "team"])
+    met = pairs.join(other.hint("merge"), ["season", "opponent"]).join(state.select("season", "team", "x").hint("merge"), ["season", "team"])
     chance = 1 / (1 + F.exp(F.col("y") - F.col("x")))
     sums = met.groupBy("season", "team").agg(F.sum(F.col("games") * chance).alias("expected"), F.sum(F.col("games") * chance * (1 - chance)).alias("slope"))
     own = 1 / (1 + F.exp(-F.col("x")))  # against the average team
     slope = F.greatest(2 * own * (1 - own) + F.col("slope"), F.lit(1e-9))
     step = _limited((F.col("wins") + 1 - 2 * own - F.col("expected")) / slope)
-    return state.join(sums, ["season", "team"]).select(
+    return state.join(sums.hint("merge"), ["season", "team"]).select(
         "season", "team", "games", "wins", "x",
         F.slice(F.concat(F.array("x"), "xs"), 1, MEMORY + 1).alias("xs"), F.slice(F.concat(F.array(step), "steps"), 1, MEMORY + 1).alias("steps"),
     )
@@ -105,10 +108,10 @@ def team_strength(games: DataFrame) -> DataFrame:
         raise NotSolved(f"steps of {left} are left after {MOST_STEPS}")
     strength = state.select("season", "team", "games", "wins", F.exp("x").alias("strength"))
     other = strength.select("season", F.col("team").alias("opponent"), F.col("strength").alias("s"))
-    faced = pairs.join(other, ["season", "opponent"]).groupBy("season", "team").agg(
+    faced = pairs.join(other.hint("merge"), ["season", "opponent"]).groupBy("season", "team").agg(
         (F.sum(F.col("games") * F.col("s")) / F.sum("games")).alias("opponent_strength")
     )
-    return strength.join(faced, ["season", "team"])
+    return strength.join(faced.hint("merge"), ["season", "team"])
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
