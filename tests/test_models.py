@@ -41,6 +41,14 @@ def test_inputs_keep_their_positions_when_one_is_always_null(spark):
     assert {r.column_name: r.fill_value for r in mdl.modes(train).collect()}["weekend_flag"] == "false"
 
 
+def test_indicator_positions_need_no_vector_of_all_indicators(spark):
+    train = spark.createDataFrame(made_up(), FEATURES)
+    pre, kept = mdl.preprocessing(train)
+    found = mdl.assembled(pre.fit(train), train, kept)
+    assert "features" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert all(len(r.active) == 5 and list(r.active) == sorted(r.active) for r in found.collect())
+
+
 @pytest.mark.parametrize("alpha", [1.0, 50.0])
 def test_ridge_matches_the_closed_form(spark, alpha):
     train = spark.createDataFrame(made_up(), FEATURES)
