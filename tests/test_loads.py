@@ -4,6 +4,7 @@ import pytest
 from landings import at, feed, game, page, weather, write
 
 from turnstile.plans.ingest import Ingest
+from turnstile.plans.merge_jobs import batch_games
 from turnstile.sources.landing import Landing
 
 
@@ -36,3 +37,12 @@ def test_a_staged_load_reads_every_schedule_page_once(counted, tmp_path):
         (1, 1000, 50, "2024-05-03 19:00:00"), (2, 2000, 68, "2024-05-03 19:00:00"), (3, 3000, 86, "2024-05-04 19:00:00"),
     ]
     assert reads.value == 3
+
+
+def test_a_batch_and_its_venues_read_every_schedule_page_once(spark, counted):
+    lnd, reads = counted
+    known = Ingest(lnd).with_entries()
+    found = batch_games(known, spark.createDataFrame([(2,), (3,)], "game_id long"))
+    assert {r.game_id: r.attendance for r in found.collect()} == {2: 2000, 3: 3000}
+    assert {r.venue_name for r in known.venues.collect()} == {"Park 1"}
+    assert reads.value == 3

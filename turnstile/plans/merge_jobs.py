@@ -34,10 +34,10 @@ def touched_games(new: landing.Landing) -> DataFrame:
     return reduce(DataFrame.unionByName, [sched, feeds, weather]).filter(F.col("game_id").isNotNull()).distinct()
 
 
-def batch_games(all_landings: landing.Landing, touched: DataFrame) -> DataFrame:
+def batch_games(known: Ingest, touched: DataFrame) -> DataFrame:
     """Loaded rows of the touched games, from all their landings; no other game's bodies are parsed."""
-    mine = all_landings.of_games(touched.select(F.col("game_id").alias("game_pk")))
-    return Ingest(mine).loaded.join(touched, "game_id", "left_semi")
+    mine = known.landing.of_games(touched.select(F.col("game_id").alias("game_pk")))
+    return Ingest(mine, entries=known.entries.join(touched, "game_id", "left_semi")).loaded
 
 
 def merge_star(target: st.Star, games: DataFrame, venues: DataFrame) -> st.Star:
@@ -62,8 +62,9 @@ class IncrementalLoad:
         self.new = self.all.where_fetched(lambda c: c > cut)
         self.target, _ = st.load_landing(self.old, f"{self.out}/target")
         touched = write_parquet(touched_games(self.new), f"{self.out}/batch/touched")
-        self.games = write_parquet(batch_games(self.all, touched), f"{self.out}/batch/games")
-        self.venues = write_parquet(Ingest(self.all).venues, f"{self.out}/batch/venues")
+        known = Ingest(self.all).with_entries()
+        self.games = write_parquet(batch_games(known, touched), f"{self.out}/batch/games")
+        self.venues = write_parquet(known.venues, f"{self.out}/batch/venues")
 
     def merged(self) -> st.Star:
         return st.write_star(merge_star(self.target, self.games, self.venues), f"{self.out}/merged")
