@@ -25,6 +25,14 @@ def test_a_tree_takes_the_best_split_and_ends_in_single_values():
     assert len(forest.grow(codes, y, times, 2, 3)[0]) <= 15
 
 
+def test_sums_per_code_are_the_same_for_few_and_for_many_possible_codes():
+    rng = np.random.default_rng(5)
+    key, times, total = rng.integers(0, 90, 200), rng.integers(1, 4, 200), rng.integers(-50, 50, 200).astype(float)
+    few, many = (forest._tally(key, n, times, total) for n in (90, 10**6))
+    assert all(np.array_equal(a, b) for a, b in zip(few, many))
+    assert list(few[0]) == sorted(set(key)) and few[1].sum() == times.sum() and few[2].sum() == total.sum()
+
+
 def test_trees_are_a_table_that_the_order_of_rows_does_not_change(spark, tmp_path):
     train = spark.createDataFrame(made_up(), FEATURES)
     model = mdl.fit(train, n_trees=12)

@@ -45,55 +45,75 @@ def grow(codes: np.ndarray, y: np.ndarray, times: np.ndarray, n_numbers: int, ma
     """
     middle = np.round(np.average(y, weights=times))
     total = times * (y - middle)
-    orders = [np.argsort(c, kind="stable").astype(np.int32) for c in codes]  # rows by node, then by code
-    sizes, levels, n_nodes = np.array([len(y)]), [], 1
+    n_codes = codes.max(axis=1).astype(np.int64) + 1
+    node, count, levels, n_nodes = np.zeros(len(y), np.int64), 1, [], 1
     for depth in range(max_depth + 1):
-        first, count = np.cumsum(sizes) - sizes, len(sizes)
-        node = np.repeat(np.arange(count), sizes)
-        weight, sums = (np.add.reduceat(x[orders[0]], first) for x in (times, total))
-        y_now = y[orders[0]]
-        mixed = np.minimum.reduceat(y_now, first) < np.maximum.reduceat(y_now, first)
-        best, chosen, cut = sums**2 / weight * (1 + 1e-12) + 1e-9, np.full(count, -1), np.zeros(count, int)
-        for k, order in enumerate(orders if depth < max_depth else []):
-            code = codes[k][order]
-            new = np.append(True, code[1:] != code[:-1])
-            new[first] = True
-            runs = np.flatnonzero(new)
-            owner, w, s = node[runs], np.add.reduceat(times[order], runs), np.add.reduceat(total[order], runs)
-            begin = np.searchsorted(owner, np.arange(count))
-            if k < n_numbers:
-                w, s = np.cumsum(w), np.cumsum(s)
-                w, s = (x - np.append(0, x)[begin][owner] for x in (w, s))
-            rest = weight[owner] - w
-            kept = np.where(rest > 0, s**2 / w + (sums[owner] - s) ** 2 / np.maximum(rest, 1), -1.0)
-            most = np.maximum.reduceat(kept, begin)
-            hits = np.flatnonzero(kept == most[owner])
-            at = hits[np.searchsorted(owner[hits], np.arange(count))]
-            better = mixed & (most > best)
-            best, chosen, cut = np.where(better, most, best), np.where(better, k, chosen), np.where(better, code[runs[at]], cut)
+        weight, sums = (np.bincount(node, x, count) for x in (times, total))
+        one = np.empty(count)
+        one[node] = y
+        mixed = np.bincount(node, y != one[node], count) > 0
+        chosen, cut = np.full(count, -1), np.zeros(count, int)
+        if depth < max_depth and mixed.any():
+            # Only nodes with different values go on, and only their rows.
+            rows = np.flatnonzero(mixed[node])
+            node, codes, y, times, total = (np.cumsum(mixed) - 1)[node[rows]], codes[:, rows], y[rows], times[rows], total[rows]
+            chosen[mixed], cut[mixed] = _best_splits(node, codes, n_codes, times, total, weight[mixed], sums[mixed], n_numbers)
         split = chosen >= 0
         left = np.where(split, n_nodes + 2 * (np.cumsum(split) - 1), -1)
         levels.append((chosen, cut, left, np.round((sums / weight + middle) / GRAIN) * GRAIN))
         if not split.any():
             break
-        n_nodes += 2 * int(split.sum())
-        rows, owner = orders[0][split[node]], node[split[node]]
-        goes_right = np.zeros(len(y), bool)
-        goes_right[rows] = _right(codes[chosen[owner], rows], cut[owner], chosen[owner] < n_numbers)
-        rights = np.bincount(owner, goes_right[rows], count).astype(int)[split]
-        lefts = sizes[split] - rights
-        owner = np.repeat(np.arange(len(lefts)), sizes[split])
-        rights_before, lefts_upto = np.cumsum(rights) - rights, np.cumsum(lefts)
-        for k, order in enumerate(orders):
-            order = order[split[node]]
-            right = goes_right[order]
-            nth = np.cumsum(right)
-            orders[k] = np.empty_like(order)
-            orders[k][np.where(right, nth - 1 + lefts_upto[owner], np.arange(len(order)) - nth + rights_before[owner])] = order
-        sizes = np.column_stack([lefts, rights]).ravel()
+        n_nodes, count = n_nodes + 2 * int(split.sum()), 2 * int(split.sum())
+        chosen, cut, split = chosen[mixed], cut[mixed], split[mixed]
+        if not split.all():
+            rows = np.flatnonzero(split[node])
+            node, codes, y, times, total = node[rows], codes[:, rows], y[rows], times[rows], total[rows]
+        by = chosen[node]
+        node = 2 * (np.cumsum(split) - 1)[node] + _right(codes[by, np.arange(len(node))], cut[node], by < n_numbers)
     return tuple(np.concatenate(x) for x in zip(*levels))
 
 
+def _best_splits(
+    node: np.ndarray, codes: np.ndarray, n_codes: np.ndarray, times: np.ndarray, total: np.ndarray,
+    weight: np.ndarray, sums: np.ndarray, n_numbers: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The input (-1 for none) and the cut that take the most squared error away from each node."""
+    count = len(weight)
+    best, chosen, cut = sums**2 / weight * (1 + 1e-12) + 1e-9, np.full(count, -1), np.zeros(count, int)
+    for k, n in enumerate(n_codes):
+        found, w, s = _tally(node * n + codes[k], count * n, times, total)
+        owner = found // n
+        begin = _starts(owner)
+        if k < n_numbers:
+            w, s = np.cumsum(w), np.cumsum(s)
+            w, s = (x - np.append(0, x)[begin][owner] for x in (w, s))
+        rest = weight[owner] - w
+        kept = np.where(rest > 0, s**2 / w + (sums[owner] - s) ** 2 / np.maximum(rest, 1), -1.0)
+        most = np.maximum.reduceat(kept, begin)
+        hits = np.flatnonzero(kept == most[owner])
+        at = hits[_starts(owner[hits])]
+        better = most > best
+        best, chosen, cut = np.where(better, most, best), np.where(better, k, chosen), np.where(better, found[at] % n, cut)
+    return chosen, cut
+
+
+def _tally(key: np.ndarray, n_keys: int, times: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys that occur, in order, with the sums of their ``times`` and ``total``."""
+    if n_keys <= 8 * len(key):
+        w = np.bincount(key, times, n_keys)
+        found = np.flatnonzero(w)
+        return found, w[found], np.bincount(key, total, n_keys)[found]
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    first = _starts(key)
+    return key[first], np.add.reduceat(times[order], first), np.add.reduceat(total[order], first)
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
 def _right(code: np.ndarray, cut: np.ndarray, number: np.ndarray) -> np.ndarray:
     return np.where(number, code > cut, code != cut)
 
