@@ -163,6 +163,15 @@ def test_token_ids_equal_tiktoken_and_decode_to_the_text(spark):
     assert {r.doc_id: (r.ids, bytes(r.data)) for r in got} == {i: (known.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows}
 
 
+def test_language_model_keeps_one_table_and_predicts_every_row(spark):
+    model = language.Model({"en": {"the": 50, "thing": 20, "once": 1}, "de": {"der": 50, "nicht": 20}})
+    at, table = model.words
+    assert sorted(at) == ["der", "nicht", "the", "thing"] and table.shape == (4, 2)
+    rows = spark.createDataFrame([(1, "the thing"), (2, "der, nicht"), (3, None), (4, "12 34")], "id int, text string")
+    found = rows.select("id", language.predict(rows, "text", model).alias("f")).select("id", "f.lang").collect()
+    assert sorted(map(tuple, found)) == [(1, "en"), (2, "de"), (3, "und"), (4, "und")]
+
+
 def test_language_of_words_seen_and_unseen():
     model = language.Model({"en": {"the": 50, "thing": 20, "with": 20}, "de": {"der": 50, "nicht": 20, "schule": 20}})
     scorer = language.Scorer(model)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ UNKNOWN = "und"
 LONGEST = 4
 #: Words remembered by a worker between texts.
 REMEMBERED = 300_000
+#: Row numbers of words or n-grams, and the table with those rows: an array for each would take several times the memory.
+Entries = tuple[dict[str, int], np.ndarray]
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -45,22 +48,24 @@ class Model:
         self.grams = [self._logs(g, least) for g in grams]
 
     @staticmethod
-    def _logs(found: dict[str, np.ndarray], least: int) -> dict[str, np.ndarray]:
+    def _logs(found: dict[str, np.ndarray], least: int) -> Entries:
         if not found:
-            return {}
+            return {}, np.zeros((0, 0), np.float32)
         table = np.stack(list(found.values()))
         logs = np.log((table + 0.5) / (table.sum(0) + 0.5 * len(table)))
         logs = (logs - logs.mean(1, keepdims=True)).astype(np.float32)
-        return {key: row for key, row, n in zip(found, logs, table.sum(1)) if n >= least}
+        kept = table.sum(1) >= least
+        return {key: i for i, key in enumerate(compress(found, kept))}, logs[kept]
 
     def word(self, word: str) -> np.ndarray:
         """The word's entry; for an unseen word the mean entry of its longest n-grams of which any is known."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+        at, logs = self.words
+        if (known := at.get(word)) is not None:
+            return logs[known]
         for size in range(LONGEST, 0, -1):
-            if found := [g for gram in _grams(word, size) if (g := self.grams[size - 1].get(gram)) is not None]:
-                return np.mean(found, axis=0)
+            at, logs = self.grams[size - 1]
+            if found := [i for gram in _grams(word, size) if (i := at.get(gram)) is not None]:
+                return logs[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -125,10 +130,12 @@ def predict(df: DataFrame, text_col: str, model: Model) -> Column:
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang", "score"])
+            # One text at a time becomes a Python string: a whole batch of them may take hundreds of MB.
+            found = [scorer.predict(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     return language(F.col(f"`{text_col}`"))
