@@ -288,21 +288,24 @@ def _met_later(docs: DataFrame, places: DataFrame, found: DataFrame, width: int,
     unclear = first.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max(lacking).alias("lacking")).where("n > 1 and lacking = 1")
     unclear = settle(unclear.select("seed", F.ceil(F.col("n") / TOGETHER).cast("int").alias("blocks")), "unclear-seeds")
     lone = first.select("seed", "first.*").union(still.where("doc = first.doc").select("seed", "doc", "body", "at"))
-    wanted = lone.join(unclear, "seed").groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "at")).alias("places"))
+    wanted = lone.join(unclear, "seed").groupBy("doc", "body").agg(F.collect_set(F.struct("seed", "at", "blocks")).alias("places"))
 
-    @F.pandas_udf("array<struct<seed: long, at: int, around: binary, wanted: binary>>")
+    @F.pandas_udf("array<struct<seed: long, at: int, blocks: int, around: binary, wanted: binary>>")
     def surroundings(texts: pd.Series, places: pd.Series, known: pd.Series) -> pd.Series:
         hashes, out = WordHashes(), []
         for text, here, spans in zip(texts, places, known):
             own, open_ = around(text, hashes, spans)
             out.append([
-                {"seed": p["seed"], "at": p["at"], "around": own[p["at"] : p["at"] + 2 * width + 1].tobytes(), "wanted": open_[p["at"] : p["at"] + width + 2].tobytes()}
+                {
+                    "seed": p["seed"], "at": p["at"], "blocks": p["blocks"],
+                    "around": own[p["at"] : p["at"] + 2 * width + 1].tobytes(), "wanted": open_[p["at"] : p["at"] + width + 2].tobytes(),
+                }
                 for p in here
             ])
         return pd.Series(out)
 
     texts = docs.join(settle(wanted, "wanted"), ["doc", "body"]).dropDuplicates(["doc", "body"]).join(known, ["doc", "body"], "left")
-    rows = settle(texts.select("doc", "body", F.explode(surroundings("text", "places", "known")).alias("p")).select("doc", "body", "p.*"), "surroundings")
+    rows = texts.select("doc", "body", F.explode(surroundings("text", "places", "known")).alias("p")).select("doc", "body", "p.*")
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -317,11 +320,11 @@ def _met_later(docs: DataFrame, places: DataFrame, found: DataFrame, width: int,
 
     # Very many surroundings are dealt into blocks, and every two blocks are compared in a task of their own.
     block = F.pmod(F.xxhash64("doc", "at"), F.col("blocks")).alias("block")
-    dealt = rows.join(unclear, "seed").select("*", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
+    dealt = rows.select("*", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
     groups = dealt.groupBy("seed", F.least("block", "other"), F.greatest("block", "other")).agg(F.sort_array(F.collect_list(F.struct("doc", "body", "at", "around", "wanted"))).alias("rows"))
     different = groups.select("rows").mapInPandas(pairs, "doc long, body int, at int, source long, source_body int, other int")
     met = settle(repeats.union(different).distinct(), "later-matches")
-    release(each, first, rows, unclear)
+    release(each, first, unclear)
     return met
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.session import release, settle
+from turnstile.session import settle
 
 
 def slide_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -48,9 +48,9 @@ def doc_id(doc: Column | str = "doc") -> Column:
 
 
 def repeated(seeds: DataFrame, label: str) -> DataFrame:
-    """The rows of ``seeds`` whose ``seed`` occurs in more than one row, written."""
-    seeds = settle(seeds, label)
-    many = settle(seeds.groupBy("seed").count().where("count > 1").select("seed"), f"{label}-repeated")
-    found = settle(seeds.join(many, "seed"), f"repeated-{label}")
-    release(seeds, many)
-    return found
+    """The rows of ``seeds`` whose ``seed`` occurs in more than one row, written.
+
+    All rows are shuffled once and only these are kept, so the many others never take disk space twice.
+    """
+    times = F.count(F.lit(1)).over(Window.partitionBy("seed"))
+    return settle(seeds.withColumn("_times", times).where("_times > 1").drop("_times"), f"repeated-{label}")
