@@ -8,7 +8,7 @@ from turnstile.sources.feeds import extract_game_feeds
 from turnstile.sources.quarantine import row_problems
 from turnstile.sources.schedule import flatten_schedule
 from turnstile.sources.venues import venue_entries
-from turnstile.sources.weather import usable_weather
+from turnstile.sources.weather import measured_weather, usable_weather
 
 NOW = dt.datetime(2024, 5, 1)
 
@@ -41,6 +41,19 @@ def test_weather_response_keeps_its_hours_beside_a_wrong_series(spark):
     assert row.temperature_2m == ["20.5"]
 
 
+def test_readings_are_numbers_whatever_else_stands_among_them(spark):
+    columns = "response_id long, game_pk long, venue_id long, fetched_at timestamp, body string"
+    # Responses made up for the test.
+    series = ['[1, 2.5, -3e1]', '["1", " 2.5 ", "n/a"]', '[null, "NaN", true]', '"none"', "[1.5, NaN]"]
+    bodies = ['{"error": "no", "hourly": {"time": ["2024-05-01T00:00"], "temperature_2m": %s, "precipitation": [7]}}' % x for x in series]
+    bodies += [WEATHER, bodies[0][:-4], bodies[1][:-1], '{"error": true, "hourly": {"time": ["2024-05-01T00:00"]}}', "null", None]
+    rows = spark.createDataFrame([(k, 1, 7, NOW, b) for k, b in enumerate(bodies)], columns)
+    found = {r.response_id: r.temperature_2m for r in measured_weather(rows).where("precipitation is null or precipitation[0] = 7").collect()}
+    assert str(found.pop(4)) == "[1.5, nan]"
+    assert found == {0: [1.0, 2.5, -30.0], 1: [1.0, 2.5, None], 2: [None, None, None], 3: None, 5: [20.5]}
+    assert {r.response_id for r in usable_weather(rows).collect()} == {*found, 4}
+
+
 def test_only_malformed_bodies_are_set_aside(spark):
     bodies = [PAGE, "[]", "{}", PAGE[:-3], PAGE + " stray", PAGE + "{}", "", None]
     rows = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
