@@ -14,7 +14,7 @@ from turnstile.session import pin_utc
 from turnstile.sources import landing
 from turnstile.sources.feeds import extract_game_feeds
 from turnstile.sources.schedule import flatten_schedule
-from turnstile.sources.weather import usable_weather
+from turnstile.sources.weather import measured_weather
 
 ENTRY = ["start_time", "game_date", "home_team", "away_team", "venue_name"]
 FEED = ["attendance", "home_score", "away_score"]
@@ -77,7 +77,7 @@ def loaded_each_day(lnd: landing.Landing) -> DataFrame:
     Returns fetch_day and the columns of a loaded game. Days on which a game has
     no schedule entry or no positive attendance yet give none.
     """
-    responses = usable_weather(lnd.weather_responses).withColumnRenamed("game_pk", "game_id")
+    responses = measured_weather(lnd.weather_responses).withColumnRenamed("game_pk", "game_id")
     sources = schedule_and_feeds(lnd.schedule_pages, lnd.game_feeds) | {
         "hours": (responses, HOURLY, ["fetched_at", "response_id"]),
     }
