@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from turnstile.llm import passages
+from turnstile.llm import passages, seeds
 
 WIDTH = 50
 
@@ -50,3 +50,11 @@ def test_every_repeated_run_is_found(spark, monkeypatch, together):
         own = [tuple(passage[k : k + 5]) for k in range(len(passage) - 4)]
         assert sum(s in shingles for s in own) >= 0.8 * len(own)
     assert repeated_words(rows) <= covered
+
+
+def test_places_that_occur_once_take_no_disk(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(seeds, "settle", lambda df, label: written.append(df.count()) or df)
+    places = spark.createDataFrame([(1, 10), (2, 20), (1, 30), (3, 40)], "seed long, at int")
+    assert sorted(r.at for r in seeds.repeated(places, "places").collect()) == [10, 30]
+    assert written == [2]
